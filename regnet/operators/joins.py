@@ -1,0 +1,16 @@
+"""Join helpers: broadcast only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows; otherwise leave the
+    join to Spark (sort-merge, or a broadcast chosen by AQE from runtime sizes).
+
+    The check counts at most ``max_rows + 1`` rows, so it stops early on big inputs.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
