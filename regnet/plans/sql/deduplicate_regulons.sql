@@ -14,4 +14,4 @@ SELECT tf, motif_id, auc, nes, motif_similarity_qvalue, orthologous_identity,
        CAST(regexp_extract(pair, '\(''([^'']*)'', *([^)]*)\)', 2) AS DOUBLE) AS weight
 FROM exploded
 )
-SELECT tf, motif_id, auc, nes, motif_similarity_qvalue, orthologous_identity, annotation, context, rank_at_max, n_targets, target, weight FROM (SELECT *, row_number() OVER (PARTITION BY tf, target ORDER BY CASE WHEN nes IS NULL OR isnan(nes) THEN 1 ELSE 0 END, nes DESC, motif_id, weight DESC) AS rn FROM flat) WHERE rn = 1
+SELECT tf, motif_id, auc, nes, motif_similarity_qvalue, orthologous_identity, annotation, context, rank_at_max, n_targets, target, weight FROM (SELECT *, row_number() OVER (PARTITION BY tf, target ORDER BY CASE WHEN nes IS NULL OR (CAST(nes AS VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END, nes DESC, motif_id, weight DESC) AS rn FROM flat) WHERE rn = 1
