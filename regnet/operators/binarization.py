@@ -10,11 +10,17 @@ groups.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from regnet.operators import threshold_stats as TS
 from regnet.operators.joins import broadcast_if_small
+from regnet.session import ensure_checkpoint_dir
+
+METHODS = ("hdt", "bic")
 
 
 def value_histogram(scores: DataFrame) -> DataFrame:
@@ -78,3 +84,103 @@ def activity_share(calls: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_cells"),
         F.sum("active").cast("long").alias("n_active"),
         F.first("threshold").alias("threshold"))
+
+
+REGULON_STATS_SCHEMA = (
+    "regulon string, n_values long, n_cells long, mean double, sd double, dip double, "
+    "bic1 double, bic2 double, mean_low double, mean_high double, trough double")
+
+
+def _regulon_stats(pdf: pd.DataFrame) -> pd.DataFrame:
+    """All threshold ingredients of one regulon from its (value, count) histogram."""
+    pdf = pdf.sort_values("auc")
+    x = pdf["auc"].to_numpy(dtype=float)
+    w = pdf["n"].to_numpy(dtype=float)
+    n = w.sum()
+    mean = float((w * x).sum() / n)
+    sd = float(np.sqrt(max((w * (x - mean) ** 2).sum() / n, 0.0)))
+    out = {"regulon": pdf["regulon"].iloc[0], "n_values": len(x), "n_cells": int(n),
+           "mean": mean, "sd": sd, "dip": TS.dip(x, w), "bic1": None, "bic2": None,
+           "mean_low": None, "mean_high": None, "trough": None}
+    if len(x) > 1:
+        fit = TS.gaussian_mixture(x, w)
+        out.update(fit)
+        out["trough"] = TS.kde_trough(x, w, fit["mean_low"], fit["mean_high"])
+    return pd.DataFrame([out])
+
+
+def regulon_statistics(histogram: DataFrame) -> DataFrame:
+    """Per regulon: number of distinct values and cells, mean, population sd, dip,
+    one- and two-component mixture BIC and means, and the density trough between the
+    means. One grouped pandas task per regulon; its input is bounded by the regulon's
+    distinct values."""
+    return histogram.select("regulon", "auc", "n").groupBy("regulon").applyInPandas(
+        _regulon_stats, REGULON_STATS_SCHEMA)
+
+
+def null_dips(sizes: DataFrame, n_null: int = 1000, seed: int = 0) -> DataFrame:
+    """Null distribution of the dip for each sample size ``m`` of ``sizes``: ``n_null``
+    dips of ``m`` uniform draws, as ``(m, dips array<double>)`` sorted ascending.
+
+    The null depends on ``m`` only (uniform draws are distinct), so one table serves
+    every regulon with that many distinct values. Simulation ``i`` of size ``m`` uses a
+    generator seeded by ``(seed, m, i)``: results do not depend on partitioning.
+    """
+    distinct_sizes = sizes.select(F.col("m").cast("long")).distinct()
+    n_sizes = distinct_sizes.count()
+    sims = distinct_sizes.select(
+        "m", F.explode(F.sequence(F.lit(0), F.lit(n_null - 1))).alias("i"))
+    # An explicit partition count: the simulation rows are few but costly, and must be
+    # spread over all cores rather than coalesced by their (tiny) byte size.
+    parallelism = sizes.sparkSession.sparkContext.defaultParallelism
+    n_parts = max(1, min(n_sizes * n_null // 50 + 1, max(parallelism * 4, n_sizes * n_null // 2000)))
+    sims = sims.repartition(n_parts, F.col("m"), F.col("i"))
+
+    def simulate(batches):
+        for b in batches:
+            dips = [TS.null_dip(int(m), np.random.default_rng([seed, int(m), int(i)]))
+                    for m, i in zip(b["m"], b["i"])]
+            yield pd.DataFrame({"m": b["m"], "dip": dips})
+
+    sim = sims.mapInPandas(simulate, "m long, dip double")
+    return sim.groupBy("m").agg(F.array_sort(F.collect_list("dip")).alias("dips"))
+
+
+def derive_thresholds(scores: DataFrame, method: str = "hdt", seed: int = 0,
+                      n_null: int = 1000, alpha: float = 0.05) -> DataFrame:
+    """Adaptive on/off threshold of every regulon.
+
+    A regulon whose activity distribution is judged bimodal gets the trough of the
+    kernel density between the two mixture means; any other gets mean + 2 population
+    sd. Bimodality is Hartigan's dip test (``method='hdt'``: p-value
+    ``(#null dips > dip + 1) / (n_null + 1) <= alpha``, no p-value when every null dip
+    is 0) or the mixture BIC comparison (``method='bic'``: two components do not score
+    a higher BIC than one).
+
+    The scores are reduced to a value histogram first (aggregate with map-side
+    combine); the per-regulon numerics and the null simulations then work on bounded
+    inputs, and the null table is shared by regulons with equal numbers of values.
+    """
+    if method not in METHODS:
+        raise ValueError(f"unknown bimodality method {method!r}; choose one of {METHODS}")
+    stats = regulon_statistics(value_histogram(scores))
+    if method == "hdt":
+        ensure_checkpoint_dir(scores.sparkSession)
+        stats = stats.checkpoint(eager=True)
+        null = null_dips(stats.select(F.col("n_values").alias("m")), n_null, seed)
+        tested = stats.join(null, stats["n_values"] == null["m"], "left").select(
+            stats["*"],
+            F.when(F.aggregate("dips", F.lit(0.0), lambda acc, v: acc + v) > 0,
+                   (F.size(F.filter("dips", lambda v: v > F.col("dip"))) + 1)
+                   / F.lit(float(n_null + 1))).alias("p_value"))
+        bimodal = F.coalesce(F.col("p_value") <= F.lit(alpha), F.lit(False))
+    else:
+        tested = stats.withColumn("p_value", F.lit(None).cast("double"))
+        bimodal = F.coalesce((F.col("n_values") > 1) & (F.col("bic2") <= F.col("bic1")),
+                             F.lit(False))
+    return tested.select(
+        "regulon",
+        F.when(bimodal, F.col("trough"))
+        .otherwise(F.col("mean") + F.lit(2.0) * F.col("sd")).alias("threshold"),
+        bimodal.alias("bimodal"), F.lit(method).alias("method"),
+        "dip", "p_value", "n_values", "n_cells")

@@ -102,3 +102,27 @@ def regulon_on_fraction_by_cell_type(spark: SparkSession, data_dir: str) -> Data
         F.count(F.lit(1)).alias("n_cells"),
         F.sum("active").cast("long").alias("n_active"),
         F.avg("active").alias("on_fraction"))
+
+
+def adaptive_thresholds(spark: SparkSession, data_dir: str, method: str = "hdt",
+                        seed: int = 0) -> DataFrame:
+    """Per regulon of the stored scores: the on/off threshold chosen by the shape of its
+    activity distribution (density trough between the two modes when the dip test finds
+    it bimodal, mean + 2 sd otherwise), with the test's dip and p-value."""
+    return B.derive_thresholds(Tables(spark, data_dir).auc_scores, method=method, seed=seed)
+
+
+def adaptive_thresholds_bic(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """As :func:`adaptive_thresholds`, deciding bimodality by comparing the BIC of one-
+    and two-component Gaussian mixtures instead of the dip test."""
+    return adaptive_thresholds(spark, data_dir, method="bic", seed=seed)
+
+
+def binarize_adaptive(spark: SparkSession, data_dir: str, method: str = "hdt",
+                      overrides: dict[str, float] | None = None, seed: int = 0) -> DataFrame:
+    """On/off call of every stored score under adaptive thresholds (user overrides win)."""
+    scores = Tables(spark, data_dir).auc_scores
+    derived = B.derive_thresholds(scores, method=method, seed=seed)
+    thresholds = B.apply_overrides(derived.select("regulon", "threshold"), overrides)
+    return B.binarize(scores, thresholds).select("cell_id", "regulon", "auc", "threshold",
+                                                 "active")

@@ -144,16 +144,19 @@ def score_regulon_activity_job(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def binarize_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 overrides: dict[str, float] | None = None, overwrite: bool = False) -> DataFrame:
+                 overrides: dict[str, float] | None = None, method: str | None = "hdt",
+                 seed: int = 0, overwrite: bool = False) -> DataFrame:
     """On/off calls of stored activity scores (``calls/``) and the thresholds used
-    (``thresholds/``)."""
+    (``thresholds/``). ``method`` picks adaptive thresholds by dip test (``hdt``) or
+    mixture BIC (``bic``); ``None`` uses mean + 2 sd for every regulon."""
     out = _out(spark, out_dir, "binarize")
     paths = [posixpath.join(out, "calls"), posixpath.join(out, "thresholds")]
     if not overwrite and all_outputs_exist(spark, paths):
         return spark.read.parquet(paths[0])
     scores = Tables(spark, data_dir).auc_scores
-    th = materialize(B.apply_overrides(B.unimodal_thresholds(scores), overrides), paths[1],
-                     overwrite=True)
+    derived = (B.unimodal_thresholds(scores) if method is None
+               else B.derive_thresholds(scores, method=method, seed=seed).select("regulon", "threshold"))
+    th = materialize(B.apply_overrides(derived, overrides), paths[1], overwrite=True)
     calls = B.binarize(scores, th).select("cell_id", "regulon", "active")
     return materialize(calls, paths[0], overwrite=True)
 

@@ -21,7 +21,6 @@ def test_edge_queries_match_sql(spark, sf001, name):
 def test_approx_percentile_within_band(spark, sf001):
     exact = {tuple(r) for r in Q.top_percentile_edges(spark, sf001).collect()}
     approx = {tuple(r) for r in Q.top_percentile_edges_approx(spark, sf001).collect()}
-    n = Q.restrict_edges_to_tfs  # noqa: F841 - keeps the import used in this module
     total = N.distinct_edges(spark.read.parquet(f"{sf001}/edges.parquet")).count()
     assert len(exact ^ approx) <= max(1, int(0.002 * total)) + 2
 
