@@ -61,10 +61,13 @@ def subsample_cells_job(spark: SparkSession, data_dir: str, out_dir: str | None
                         method: str = "stratified", n: int | None = None,
                         fraction: float | None = 0.1, seed: int = 42,
                         annotation: str = "cell_type", min_per_group: int = 50,
+                        embedding_key: str | None = "X_pca_custom",
                         overwrite: bool = False) -> DataFrame:
     """Select cells and write the selection (``selection/`` table and ``barcodes/`` one
     per line in matrix order), its metadata (``metadata/`` JSON) and the subset matrix
-    (``subset_matrix/``, same gene universe as the full matrix)."""
+    (``subset_matrix/``, same gene universe as the full matrix). ``method`` is
+    ``random``, ``stratified`` or ``geosketch`` (over the stored embedding under
+    ``embedding_key``, else principal components)."""
     out = _out(spark, out_dir, "subsample")
     names = ["selection", "barcodes", "metadata", "subset_matrix", "genes"]
     paths = {k: posixpath.join(out, k) for k in names}
@@ -76,7 +79,13 @@ def subsample_cells_job(spark: SparkSession, data_dir: str, out_dir: str | None
     total = cells.count()
     if n is None and fraction is not None:
         n = SS.target_size(total, fraction)
-    selection = materialize(SS.select_cells(cells, method, n, seed, annotation, min_per_group),
+    embedding = None
+    if method == "geosketch":
+        from regnet.plans.embedding_reports import embedding_vectors
+        embedding, emb_meta = embedding_vectors(spark, data_dir, embedding_key)
+        log.info("geometric sampling over %s", emb_meta)
+    selection = materialize(SS.select_cells(cells, method, n, seed, annotation, min_per_group,
+                                            embedding=embedding),
                             paths["selection"], overwrite=True)
     ordered = SS.selection_positions(selection).orderBy("position")
     write_lines(ordered, "cell_id", paths["barcodes"])
