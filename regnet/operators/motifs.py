@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 MODULE_KEY = ["tf", "rule", "direction"]
 
@@ -87,3 +88,140 @@ def usable_annotations(annotations: DataFrame, max_qvalue: float = 0.001,
     return best.select("motif_id", "tf", F.col("b.q").alias("motif_similarity_qvalue"),
                        F.col("b.identity").alias("orthologous_identity"),
                        F.col("b.annotation").alias("annotation"))
+
+
+def _module_hits(modules: DataFrame, rankings: DataFrame, rank_threshold: int) -> DataFrame:
+    """``(module key, db, motif_id, gene_id, rnk)`` for module genes ranked below
+    ``rank_threshold``; the predicate on ``rnk`` reaches the Parquet scan."""
+    members = modules.select(*MODULE_KEY, F.col("gene").alias("gene_id")).distinct()
+    top = rankings.filter(F.col("rnk") < F.lit(rank_threshold)).select(
+        "db", "motif_id", "gene_id", "rnk")
+    return members.join(top, "gene_id")
+
+
+def recovery_background(hits: DataFrame, n_motifs: DataFrame) -> DataFrame:
+    """Mean + 2 population sd over all motifs of a database of the recovery curves of a
+    module, at every rank where some curve steps: ``(module key, db, rnk, avg2std)``.
+
+    A curve counts the module genes found up to a rank. Its ``k``-th hit raises the curve
+    by 1 and its square by ``2k - 1``, so the sum of curves and of squared curves over
+    motifs are running sums of per-rank event totals: cost grows with hits, not with
+    motifs x ranks. Motifs without hits add zeros through the motif count.
+    """
+    key = MODULE_KEY + ["db"]
+    k = F.row_number().over(Window.partitionBy(*key, "motif_id").orderBy("rnk", "gene_id"))
+    events = (hits.withColumn("k", k)
+              .groupBy(*key, "rnk")
+              .agg(F.count(F.lit(1)).alias("d1"), F.sum(2 * F.col("k") - 1).alias("d2")))
+    upto = Window.partitionBy(*key).orderBy("rnk").rowsBetween(Window.unboundedPreceding, 0)
+    running = events.select(*key, "rnk", F.sum("d1").over(upto).alias("s1"),
+                            F.sum("d2").over(upto).alias("s2")).join(F.broadcast(n_motifs), "db")
+    mean = F.col("s1") / F.col("m")
+    var = F.greatest(F.col("s2") / F.col("m") - mean * mean, F.lit(0.0))
+    return running.select(*key, "rnk", (mean + 2.0 * F.sqrt(var)).alias("avg2std"))
+
+
+def leading_edges(hits: DataFrame, background: DataFrame, motifs: DataFrame) -> DataFrame:
+    """For each (module, db, motif) of ``motifs``: ``rank_at_max``, the rank where the
+    motif's recovery curve exceeds the background by the most (smallest rank on ties),
+    and the module genes ranked up to it: ``(module key, db, motif_id, rank_at_max,
+    gene_id, rnk)``.
+
+    Both curves are constant between the ranks where the background steps, and every
+    hit of the motif is such a rank, so only those ranks (and rank 0) are evaluated. A
+    motif whose best rank precedes its first hit has no leading-edge genes.
+    """
+    key = MODULE_KEY + ["db"]
+    own = hits.join(motifs.select(*key, "motif_id"), key + ["motif_id"], "left_semi")
+    # Rank 0 is a candidate too: where no curve steps at 0, both curves are 0 there.
+    at_zero = background.filter(F.col("rnk") == 0).select(*key)
+    zero = (background.select(*key).distinct().join(at_zero, key, "left_anti")
+            .select(*key, F.lit(0).cast(background.schema["rnk"].dataType).alias("rnk"),
+                    F.lit(0.0).alias("avg2std")))
+    probes = motifs.select(*key, "motif_id").join(background.unionByName(zero), key).select(
+        *key, "motif_id", "rnk", "avg2std", F.lit(1).alias("probe"), F.lit(0).alias("hit"))
+    marks = own.select(*key, "motif_id", "rnk", F.lit(None).cast("double").alias("avg2std"),
+                       F.lit(0).alias("probe"), F.lit(1).alias("hit"))
+    upto = (Window.partitionBy(*key, "motif_id").orderBy("rnk", "probe")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    curve = probes.unionByName(marks).withColumn("rcc", F.sum("hit").over(upto)) \
+        .filter(F.col("probe") == 1)
+    best = curve.groupBy(*key, "motif_id").agg(
+        F.min(F.struct((F.col("avg2std") - F.col("rcc")).alias("neg_gap"),
+                       F.col("rnk").alias("rnk"))).alias("b"))
+    at_max = best.select(*key, "motif_id", F.col("b.rnk").alias("rank_at_max"))
+    return own.join(at_max, key + ["motif_id"]).filter(F.col("rnk") <= F.col("rank_at_max"))
+
+
+def _python_list_text(pairs: Column) -> Column:
+    """``[('GENE', 0.5), ...]`` text of an ``array<struct<target, weight>>``; names holding
+    a single quote are written in double quotes."""
+    items = F.transform(pairs, lambda p: F.concat(
+        F.lit("("),
+        F.when(F.instr(p["target"], "'") > 0, F.concat(F.lit('"'), p["target"], F.lit('"')))
+        .otherwise(F.concat(F.lit("'"), p["target"], F.lit("'"))),
+        F.lit(", "), p["weight"].cast("string"), F.lit(")")))
+    return F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))
+
+
+def regulons_from_enrichment(modules: DataFrame, edges: DataFrame, rankings: DataFrame,
+                             annotations: DataFrame, nes_threshold: float = 3.0,
+                             auc_threshold: float = 0.05, rank_threshold: int = 5000,
+                             max_qvalue: float = 0.001, min_identity: float = 0.0) -> DataFrame:
+    """Regulons: for each TF and each motif enriched in one of its modules (NES at least
+    ``nes_threshold``) and annotated to that TF, the leading-edge module genes.
+
+    Output has the layout of the regulon table written by enrichment runs (``tf,
+    motif_id, auc, nes, motif_similarity_qvalue, orthologous_identity, annotation,
+    context, target_genes, rank_at_max``) with ``context`` and ``target_genes`` as text,
+    so the regulon-table steps read it like any stored run. Target weights are the edge
+    importances (1.0 for the TF itself); targets are listed by weight, highest first. A
+    (TF, motif) enriched in several modules keeps its highest-NES module (then database,
+    rule and direction ascending).
+    """
+    key = MODULE_KEY + ["db"]
+    nes = motif_nes(module_auc(modules, rankings, auc_threshold))
+    usable = usable_annotations(annotations, max_qvalue, min_identity)
+    enriched = (nes.filter((F.col("nes") >= F.lit(nes_threshold)) & ~F.isnan("nes"))
+                .join(usable, ["motif_id", "tf"]))
+    order = F.row_number().over(Window.partitionBy("tf", "motif_id").orderBy(
+        F.desc("nes"), "db", "rule", "direction"))
+    chosen = enriched.withColumn("_o", order).filter(F.col("_o") == 1).drop("_o")
+    n_motifs = rankings.groupBy("db").agg(F.countDistinct("motif_id").alias("m"))
+    hits = _module_hits(modules, rankings, rank_threshold)
+    edges_w = edges.select("tf", F.col("target").alias("gene_id"), F.col("importance").alias("w"))
+    lead = leading_edges(hits.join(chosen.select(*key).distinct(), key, "left_semi"),
+                         recovery_background(hits, n_motifs), chosen)
+    weighted = lead.join(edges_w, ["tf", "gene_id"], "left").select(
+        *key, "motif_id", "rank_at_max", "gene_id",
+        F.when(F.col("gene_id") == F.col("tf"), F.lit(1.0)).otherwise(F.col("w")).alias("w"))
+    targets = weighted.groupBy(*key, "motif_id").agg(
+        F.first("rank_at_max").alias("rank_at_max"),
+        F.sort_array(F.collect_list(F.struct((-F.col("w")).alias("nw"),
+                                             F.col("gene_id").alias("target"),
+                                             F.col("w").alias("weight")))).alias("t"))
+    context = F.concat(F.lit("frozenset({'"), F.concat_ws("', '", F.col("direction"), F.col("rule"),
+                                                          F.col("db")), F.lit("'})"))
+    return chosen.join(targets, key + ["motif_id"]).select(
+        "tf", "motif_id", "auc", "nes", "motif_similarity_qvalue", "orthologous_identity",
+        "annotation", context.alias("context"),
+        _python_list_text(F.transform("t", lambda e: F.struct(e["target"].alias("target"),
+                                                               e["weight"].alias("weight"))))
+        .alias("target_genes"),
+        F.col("rank_at_max").cast("int").alias("rank_at_max"))
+
+
+def motif_leading_edges(modules: DataFrame, rankings: DataFrame, nes_threshold: float = 3.0,
+                        auc_threshold: float = 0.05, rank_threshold: int = 5000) -> DataFrame:
+    """For each module and each motif enriched in it (NES at least ``nes_threshold``):
+    ``rank_at_max`` and the leading-edge genes, one row per gene with its rank."""
+    key = MODULE_KEY + ["db"]
+    nes = motif_nes(module_auc(modules, rankings, auc_threshold))
+    enriched = nes.filter((F.col("nes") >= F.lit(nes_threshold)) & ~F.isnan("nes"))
+    n_motifs = rankings.groupBy("db").agg(F.countDistinct("motif_id").alias("m"))
+    hits = _module_hits(modules, rankings, rank_threshold)
+    lead = leading_edges(hits.join(enriched.select(*key).distinct(), key, "left_semi"),
+                         recovery_background(hits, n_motifs), enriched)
+    return lead.join(enriched, key + ["motif_id"]).select(
+        *key, "motif_id", "nes", F.col("rank_at_max").cast("int").alias("rank_at_max"),
+        F.col("gene_id").alias("gene"), F.col("rnk").cast("int").alias("rnk"))
