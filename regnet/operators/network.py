@@ -145,3 +145,65 @@ def module_members(clean: DataFrame, rho: DataFrame, min_genes: int = 20,
     sizes = with_tf.groupBy("tf", "rule", "direction").agg(F.count(F.lit(1)).alias("n"))
     keep = sizes.filter(F.col("n") >= min_genes).select("tf", "rule", "direction")
     return with_tf.join(keep, ["tf", "rule", "direction"], "left_semi")
+
+
+def boosted_edges(entries: DataFrame, tfs: DataFrame, seed: int = 0,
+                  learning_rate: float = 0.01, max_rounds: int = 5000,
+                  feature_fraction: float = 0.1, row_fraction: float = 0.9,
+                  patience: int = 25, n_bins: int = 32,
+                  max_tf_matrix: int = 400_000_000) -> DataFrame:
+    """TF-to-target importances learned per target gene by gradient-boosted stumps:
+    ``(tf, target, importance)``, importance > 0, TF never its own target.
+
+    ``entries`` is the (sub)matrix ``(cell_id, gene_id, cnt)`` the network is inferred
+    from -- usually a cell subsample. Its TF columns are binned and broadcast as one
+    dense ``cells x TFs`` byte matrix; that matrix is bounded by the subsample size and
+    the TF list, and is checked against ``max_tf_matrix`` bytes before it is built (use
+    a smaller cell subsample beyond it). Each target gene is one grouped pandas task
+    holding only that gene's stored values, so tasks are bounded by the cell count.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from regnet.operators import boosting as BO
+
+    spark = entries.sparkSession
+    genes = entries.select("gene_id").distinct()
+    tf_names = sorted(r["tf"] for r in tfs.select("tf").distinct()
+                      .join(genes.withColumnRenamed("gene_id", "tf"), "tf", "left_semi").collect())
+    cells = with_global_position(entries.select("cell_id").distinct(), [F.col("cell_id")], "cpos")
+    n_cells = cells.count()
+    if not tf_names or n_cells < 2:
+        return spark.createDataFrame([], "tf string, target string, importance double")
+    if n_cells * len(tf_names) > max_tf_matrix:
+        raise ValueError(
+            f"TF matrix of {n_cells} cells x {len(tf_names)} TFs exceeds {max_tf_matrix} "
+            "bytes; infer edges on a cell subsample")
+    tf_index = {t: i for i, t in enumerate(tf_names)}
+    tf_table = spark.createDataFrame([(t, i) for t, i in tf_index.items()], "gene_id string, tpos int")
+    cell_pos = cells.select("cell_id", F.col("cpos").cast("int"))
+    tf_vals = (entries.join(F.broadcast(tf_table), "gene_id")
+               .join(cell_pos, "cell_id").select("cpos", "tpos", "cnt").toPandas())
+    dense = np.zeros((n_cells, len(tf_names)), dtype=np.float32)
+    dense[tf_vals["cpos"].to_numpy(), tf_vals["tpos"].to_numpy()] = tf_vals["cnt"].to_numpy()
+    binned = np.column_stack([BO.quantile_bins(dense[:, j], n_bins) for j in range(dense.shape[1])])
+    b_bins = spark.sparkContext.broadcast(binned)
+    b_names = spark.sparkContext.broadcast(tf_names)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        target = pdf["gene_id"].iloc[0]
+        bins, names = b_bins.value, b_names.value
+        y = np.zeros(bins.shape[0])
+        y[pdf["cpos"].to_numpy()] = pdf["cnt"].to_numpy()
+        allowed = np.array([n != target for n in names])
+        imp = BO.boost_importances(bins, y, allowed, BO.target_seed(seed, target),
+                                   learning_rate, max_rounds, feature_fraction, row_fraction,
+                                   patience, n_bins=256)
+        keep = np.flatnonzero(imp > 0)
+        return pd.DataFrame({"tf": pd.Series([names[i] for i in keep], dtype=object),
+                             "target": pd.Series([target] * len(keep), dtype=object),
+                             "importance": pd.Series(imp[keep], dtype=float)})
+
+    values = entries.join(cell_pos, "cell_id").select("gene_id", "cpos", "cnt")
+    return values.groupBy("gene_id").applyInPandas(
+        fit, "tf string, target string, importance double")

@@ -38,3 +38,25 @@ def test_exact_percentile_interpolates(spark):
     assert exact_percentile(df, "v", 0.5) == 2.5
     assert exact_percentile(df, "v", 0.75) == 3.25
     assert exact_percentile(df.limit(0), "v", 0.5) is None
+
+
+def test_boosted_edges_rank_planted_regulator_first(spark):
+    # made-up matrix: target g1 follows tfA; tfB and tfC are noise; tfA is also a target
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    rows = []
+    for c in range(300):
+        a, b, cc = rng.poisson(3), rng.poisson(3), rng.poisson(3)
+        g1 = 2 * a + rng.poisson(1)
+        for gene, v in (("tfA", a), ("tfB", b), ("tfC", cc), ("g1", g1)):
+            if v:
+                rows.append((f"c{c:03d}", gene, float(v)))
+    entries = spark.createDataFrame(rows, "cell_id string, gene_id string, cnt double")
+    tfs = spark.createDataFrame([("tfA",), ("tfB",), ("tfC",), ("tfA",)], "tf string")
+    edges = N.boosted_edges(entries, tfs, seed=1, learning_rate=0.1, max_rounds=200,
+                            feature_fraction=1.0).collect()
+    assert all(r.tf != r.target for r in edges)
+    g1 = {r.tf: r.importance for r in edges if r.target == "g1"}
+    assert max(g1, key=g1.get) == "tfA"
+    assert g1["tfA"] > 10 * max(g1.get("tfB", 0.0), g1.get("tfC", 0.0))
