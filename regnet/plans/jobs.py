@@ -107,15 +107,17 @@ def subsample_cells_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def regulon_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       overwrite: bool = False, **filter_args) -> DataFrame:
+                       overwrite: bool = False, regulons: DataFrame | None = None,
+                       **filter_args) -> DataFrame:
     """Write the four regulon tables (flat, filtered, dedup, filtered_dedup) as
-    tab-separated text and Parquet, log their row and TF counts, return them stacked."""
+    tab-separated text and Parquet, log their row and TF counts, return them stacked.
+    ``regulons`` (regulon-table layout) replaces the study's stored regulons."""
     out = _out(spark, out_dir, "regulon-tables")
     names = ["flat", "filtered", "dedup", "filtered_dedup"]
     parquet = {k: posixpath.join(out, k) for k in names}
     text = {k: posixpath.join(out, f"{k}_tsv") for k in names}
     if overwrite or not all_outputs_exist(spark, list(parquet.values()) + list(text.values())):
-        regs = Tables(spark, data_dir).regulons
+        regs = regulons if regulons is not None else Tables(spark, data_dir).regulons
         flat = materialize(R.flatten_regulons(regs), parquet["flat"], overwrite=True)
         filtered = materialize(R.filter_regulons(flat, **filter_args), parquet["filtered"],
                                overwrite=True)
@@ -134,9 +136,11 @@ def regulon_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def score_regulon_activity_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                layer: str = "counts", auc_threshold: float = 0.05,
-                               overwrite: bool = False) -> DataFrame:
+                               overwrite: bool = False,
+                               regulons: DataFrame | None = None) -> DataFrame:
     """Score every cell of the full matrix (never the subsample) for every regulon and
-    write the complete long activity table (``activity/``)."""
+    write the complete long activity table (``activity/``). ``regulons`` (regulon-table
+    layout) replaces the study's stored regulons."""
     out = _out(spark, out_dir, "activity")
     path = posixpath.join(out, "activity")
     if not overwrite and all_outputs_exist(spark, [path]):
@@ -144,7 +148,8 @@ def score_regulon_activity_job(spark: SparkSession, data_dir: str, out_dir: str
     t = Tables(spark, data_dir)
     n_genes = t.genes.select("gene_id").distinct().count()
     cutoff = A.rank_cutoff(n_genes, auc_threshold)
-    signatures = R.regulon_signatures(R.flatten_regulons(t.regulons))
+    regs = regulons if regulons is not None else t.regulons
+    signatures = R.regulon_signatures(R.flatten_regulons(regs))
     names = [r["regulon"] for r in signatures.select("regulon").distinct().collect()]
     entries = M.layer_entries(t.counts, layer, cells=t.cells, genes=t.genes)
     ranks = A.top_ranks(entries, t.cells, t.genes, max(cutoff, 0))
@@ -154,7 +159,8 @@ def score_regulon_activity_job(spark: SparkSession, data_dir: str, out_dir: str
 
 def binarize_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  overrides: dict[str, float] | None = None, method: str | None = "hdt",
-                 seed: int = 0, overwrite: bool = False) -> DataFrame:
+                 seed: int = 0, overwrite: bool = False,
+                 scores: DataFrame | None = None) -> DataFrame:
     """On/off calls of stored activity scores (``calls/``) and the thresholds used
     (``thresholds/``). ``method`` picks adaptive thresholds by dip test (``hdt``) or
     mixture BIC (``bic``); ``None`` uses mean + 2 sd for every regulon."""
@@ -162,7 +168,8 @@ def binarize_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     paths = [posixpath.join(out, "calls"), posixpath.join(out, "thresholds")]
     if not overwrite and all_outputs_exist(spark, paths):
         return spark.read.parquet(paths[0])
-    scores = Tables(spark, data_dir).auc_scores
+    if scores is None:
+        scores = Tables(spark, data_dir).auc_scores
     derived = (B.unimodal_thresholds(scores) if method is None
                else B.derive_thresholds(scores, method=method, seed=seed).select("regulon", "threshold"))
     th = materialize(B.apply_overrides(derived, overrides), paths[1], overwrite=True)
