@@ -74,21 +74,26 @@ def top_tfs_per_target(clean: DataFrame, n: int = 5) -> DataFrame:
                            salt_column="tf")
 
 
-def pair_correlation(pairs: DataFrame, entries: DataFrame, n_cells: int) -> DataFrame:
+def pair_correlation(pairs: DataFrame, entries: DataFrame, n_cells: int,
+                     in_tasks: bool = True) -> DataFrame:
     """Pearson correlation over ``n_cells`` cells for each ``(tf, target)`` pair.
 
     ``entries`` are the sparse values ``(cell_id, gene_id, cnt)`` of the cells (absent =
-    0). Per-gene sums and sums of squares come from one aggregate; the cross term
-    ``sum_x x*y`` only needs cells where both genes are non-zero: TF entries are joined
-    to the pairs on the TF, then to target entries on (cell, target), then summed per pair
-    with map-side combine. Zero variance gives null.
+    0). Per-gene sums and sums of squares come from one aggregate. The cross term
+    ``sum x*y`` is computed inside cell-partitioned tasks from dense cell blocks
+    (:func:`pair_cross_products`), so no row per (cell, pair) is ever shuffled; above the
+    pair-list size bound, or with ``in_tasks=False``, TF entries are joined to the pairs
+    on the TF, then to target entries on (cell, target), and summed per pair with
+    map-side combine. Zero variance gives null.
     """
     nz = entries.filter(F.col("cnt") != 0)
     stats = nz.groupBy("gene_id").agg(F.sum("cnt").alias("s1"), F.sum(F.col("cnt") ** 2).alias("s2"))
-    x = nz.select("cell_id", F.col("gene_id").alias("tf"), F.col("cnt").alias("x"))
-    y = nz.select("cell_id", F.col("gene_id").alias("target"), F.col("cnt").alias("y"))
-    cross = (x.join(pairs, "tf").join(y, ["cell_id", "target"])
-             .groupBy("tf", "target").agg(F.sum(F.col("x") * F.col("y")).alias("sxy")))
+    cross = pair_cross_products(pairs, nz) if in_tasks else None
+    if cross is None:
+        x = nz.select("cell_id", F.col("gene_id").alias("tf"), F.col("cnt").alias("x"))
+        y = nz.select("cell_id", F.col("gene_id").alias("target"), F.col("cnt").alias("y"))
+        cross = (x.join(pairs, "tf").join(y, ["cell_id", "target"])
+                 .groupBy("tf", "target").agg(F.sum(F.col("x") * F.col("y")).alias("sxy")))
     sx = stats.select(F.col("gene_id").alias("tf"), F.col("s1").alias("sx1"), F.col("s2").alias("sx2"))
     sy = stats.select(F.col("gene_id").alias("target"), F.col("s1").alias("sy1"), F.col("s2").alias("sy2"))
     n = F.lit(float(n_cells))
@@ -207,3 +212,84 @@ def boosted_edges(entries: DataFrame, tfs: DataFrame, seed: int = 0,
     values = entries.join(cell_pos, "cell_id").select("gene_id", "cpos", "cnt")
     return values.groupBy("gene_id").applyInPandas(
         fit, "tf string, target string, importance double")
+
+
+def pair_cross_products(pairs: DataFrame, entries: DataFrame, max_pairs: int = 10_000_000,
+                        block_cells: int = 256, pair_chunk: int = 32_768) -> DataFrame | None:
+    """``(tf, target, sxy)``: sum over cells of TF value times target value, for every
+    pair, computed inside cell-partitioned tasks.
+
+    The pair list (two small integers per pair, a reference-sized table) is broadcast
+    after a size check; ``None`` is returned above ``max_pairs`` so the caller can use
+    the join form. Each task turns blocks of its cells into dense ``cells x genes``
+    arrays over the genes of the pairs and adds the products of each pair's two columns;
+    per-task vectors are summed by a chunked Spark aggregate and stay distributed.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    spark = pairs.sparkSession
+    n_pairs = pairs.count()
+    if n_pairs > max_pairs:
+        return None
+    if n_pairs == 0:
+        return spark.createDataFrame([], "tf string, target string, sxy double")
+    indexed = with_global_position(pairs.select("tf", "target"),
+                                   [F.col("tf"), F.col("target")], "pid")
+    gene_names = sorted(r[0] for r in indexed.select(F.col("tf").alias("g"))
+                        .union(indexed.select(F.col("target").alias("g"))).distinct().collect())
+    gpos = {g: i for i, g in enumerate(gene_names)}
+    gene_df = spark.createDataFrame([(g, i) for g, i in gpos.items()], "gene_id string, gpos int")
+    # only integer positions reach the driver: three ints per pair
+    table = (indexed.join(F.broadcast(gene_df.withColumnRenamed("gene_id", "tf")
+                                      .withColumnRenamed("gpos", "pt")), "tf")
+             .join(F.broadcast(gene_df.withColumnRenamed("gene_id", "target")
+                               .withColumnRenamed("gpos", "pg")), "target")
+             .select("pid", "pt", "pg").toPandas().sort_values("pid"))
+    pt = table["pt"].to_numpy(dtype=np.int64)
+    pg = table["pg"].to_numpy(dtype=np.int64)
+    sc = spark.sparkContext
+    b_pairs = sc.broadcast((pt, pg))
+    n_genes = len(gene_names)
+    chunk = 8192
+    n_parts = max(sc.defaultParallelism, entries.rdd.getNumPartitions())
+    values = (entries.join(F.broadcast(gene_df), "gene_id")
+              .select(F.xxhash64("cell_id").alias("ckey"), "cell_id", "gpos", F.col("cnt").alias("x"))
+              .repartition(n_parts, "cell_id").sortWithinPartitions("cell_id")
+              .select("ckey", "gpos", "x"))
+
+    def partial(batches):
+        keys, gp, xs = [], [], []
+        for b in batches:
+            keys.append(b["ckey"].to_numpy())
+            gp.append(b["gpos"].to_numpy(dtype=np.int64))
+            xs.append(b["x"].to_numpy(dtype=float))
+        if not keys:
+            return
+        key = np.concatenate(keys)
+        gp, xs = np.concatenate(gp), np.concatenate(xs)
+        codes = np.cumsum(np.r_[True, key[1:] != key[:-1]]) - 1
+        n_cells = int(codes[-1]) + 1
+        tf_idx, tg_idx = b_pairs.value
+        total = np.zeros(len(tf_idx))
+        starts = np.searchsorted(codes, np.arange(0, n_cells, block_cells))
+        ends = np.append(starts[1:], len(codes))
+        for blk, (s, e) in enumerate(zip(starts, ends)):
+            c0 = blk * block_cells
+            dense = np.zeros((min(block_cells, n_cells - c0), n_genes))
+            dense[codes[s:e] - c0, gp[s:e]] = xs[s:e]
+            for p0 in range(0, len(tf_idx), pair_chunk):
+                a = dense[:, tf_idx[p0:p0 + pair_chunk]]
+                b = dense[:, tg_idx[p0:p0 + pair_chunk]]
+                total[p0:p0 + pair_chunk] += np.einsum("ij,ij->j", a, b)
+        starts_c = range(0, len(total), chunk)
+        yield pd.DataFrame({"chunk": [c // chunk for c in starts_c],
+                            "v": [total[c:c + chunk] for c in starts_c]})
+
+    sums = (values.mapInPandas(partial, "chunk int, v array<double>").groupBy("chunk")
+            .agg(vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("v")))
+    flat = sums.select(F.posexplode("v").alias("j", "sxy"), "chunk").select(
+        (F.col("chunk").cast("long") * chunk + F.col("j")).alias("pid"), "sxy")
+    return indexed.join(flat, "pid").select("tf", "target", "sxy")

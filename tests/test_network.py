@@ -60,3 +60,19 @@ def test_boosted_edges_rank_planted_regulator_first(spark):
     g1 = {r.tf: r.importance for r in edges if r.target == "g1"}
     assert max(g1, key=g1.get) == "tfA"
     assert g1["tfA"] > 10 * max(g1.get("tfB", 0.0), g1.get("tfC", 0.0))
+
+
+def test_cross_products_in_tasks_equal_the_join_form(spark, sf001):
+    from regnet.operators import matrix as M
+    from regnet.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    entries = M.layer_entries(t.counts, "counts", cells=t.cells, genes=t.genes)
+    pairs = t.edges.select("tf", "target").distinct().filter(F.col("tf") != F.col("target"))
+    n = t.cells.count()
+    fast = {(r.tf, r.target): r.rho for r in N.pair_correlation(pairs, entries, n).collect()}
+    slow = {(r.tf, r.target): r.rho
+            for r in N.pair_correlation(pairs, entries, n, in_tasks=False).collect()}
+    assert fast.keys() == slow.keys() and len(fast) > 0
+    for key, value in slow.items():
+        assert (value is None and fast[key] is None) or abs(value - fast[key]) < 1e-9
