@@ -3,8 +3,11 @@
 from regnet.sources.tables import Tables, read_table
 from regnet.sources.text import (
     read_edges_tsv,
+    read_motif_annotations_tsv,
+    read_rankings_wide,
     read_regulons_csv,
     read_tf_list,
+    read_wide_export,
     read_wide_matrix,
 )
 
@@ -12,6 +15,9 @@ __all__ = [
     "Tables",
     "read_table",
     "read_edges_tsv",
+    "read_motif_annotations_tsv",
+    "read_rankings_wide",
+    "read_wide_export",
     "read_regulons_csv",
     "read_tf_list",
     "read_wide_matrix",
