@@ -63,13 +63,14 @@ def module_auc(modules: DataFrame, rankings: DataFrame, auc_threshold: float = 0
 
 def motif_nes(aucs: DataFrame) -> DataFrame:
     """Normalised enrichment: (auc - mean) / population sd over the motifs of the same
-    module and database; null when the sd is 0. Statistics are one small aggregate
-    joined back on the module key."""
+    module and database; null when the sd is 0. The statistics are window aggregates
+    over one partitioning by module and database (a group holds one row per motif), so
+    the scores are computed once."""
     key = MODULE_KEY + ["db"]
-    stats = aucs.groupBy(*key).agg(F.avg("auc").alias("mu"), F.stddev_pop("auc").alias("sd"))
-    return aucs.join(stats, key).select(
-        *key, "motif_id", "auc",
-        F.when(F.col("sd") > 0, (F.col("auc") - F.col("mu")) / F.col("sd")).alias("nes"))
+    group = Window.partitionBy(*key)
+    mu, sd = F.avg("auc").over(group), F.stddev_pop("auc").over(group)
+    return aucs.select(*key, "motif_id", "auc",
+                       F.when(sd > 0, (F.col("auc") - mu) / sd).alias("nes"))
 
 
 def usable_annotations(annotations: DataFrame, max_qvalue: float = 0.001,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regnet.operators.ordering import exact_percentile, top_n_per_group, with_global_position
+from regnet.session import ensure_checkpoint_dir
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -123,7 +124,14 @@ def module_members(clean: DataFrame, rho: DataFrame, min_genes: int = 20,
     correlation ``rho`` of TF and target (> threshold activating, < -threshold
     repressing, otherwise dropped). A module holds its targets plus the TF itself and
     is kept when it has at least ``min_genes`` genes.
+
+    The edge and correlation tables are read by every rule, so they are checkpointed
+    once (lineage cut, one computation); so is the result, which later steps read
+    several times.
     """
+    ensure_checkpoint_dir(clean.sparkSession)
+    clean = clean.checkpoint(eager=True)
+    rho = rho.checkpoint(eager=True)
     parts = []
     for rule, q in MODULE_RULES_BY_WEIGHT:
         t = exact_percentile(clean, "importance", q)
@@ -149,7 +157,7 @@ def module_members(clean: DataFrame, rho: DataFrame, min_genes: int = 20,
         tagged.select("tf", "rule", "direction", F.col("tf").alias("gene"))).distinct()
     sizes = with_tf.groupBy("tf", "rule", "direction").agg(F.count(F.lit(1)).alias("n"))
     keep = sizes.filter(F.col("n") >= min_genes).select("tf", "rule", "direction")
-    return with_tf.join(keep, ["tf", "rule", "direction"], "left_semi")
+    return with_tf.join(keep, ["tf", "rule", "direction"], "left_semi").checkpoint(eager=True)
 
 
 def boosted_edges(entries: DataFrame, tfs: DataFrame, seed: int = 0,
