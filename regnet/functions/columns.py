@@ -48,8 +48,13 @@ def direct_annotation(annotation: Column) -> Column:
 
 
 def nan_safe_at_least(value: Column, minimum: float) -> Column:
-    """``value >= minimum`` where NaN and null fail (Spark orders NaN above numbers)."""
-    return F.coalesce((value >= F.lit(minimum)) & ~F.isnan(value), F.lit(False))
+    """``value >= minimum`` where NaN and null fail (Spark orders NaN above numbers).
+
+    The leading plain comparison changes no result (``null AND false`` is false) but is
+    a predicate the Parquet reader can push down to skip row groups by their statistics.
+    """
+    return (value >= F.lit(minimum)) & F.coalesce((value >= F.lit(minimum)) & ~F.isnan(value),
+                                                   F.lit(False))
 
 
 def whole_number(value: Column, rtol: float = 1e-5, atol: float = 1e-8) -> Column:
