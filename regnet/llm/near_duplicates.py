@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regnet.llm.columns import let, lower_ascii, words
-from regnet.llm.groups import group_by_buckets
+from regnet.llm.columns import let, lower_ascii, positions, words
+from regnet.llm.groups import group_by_buckets, shared_buckets
 from regnet.llm.staging import staged
 
 SLICE_BITS = 7          # 128 registers
@@ -103,13 +103,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     bands = sets.select("id", F.posexplode("sketch").alias("band", "value")).where("value != 0") \
         .select(F.xxhash64("band", "value").alias("key"), "id")
-    shared = bands.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")) \
-        .where("lo < hi").select("key")
-    buckets = staged(bands.join(shared, "key"), "bands")
+    buckets = shared_buckets(bands)
     full = _full_sets(docs, sets, buckets, shingle_words)
     sizes = sets.select("id", "n_shingles", "sketch")
-    components = group_by_buckets(
-        buckets, lambda pairs: _confirmed(pairs, sizes, full, percent))
+    met = sets.join(buckets.select("id").distinct(), "id")
+    components = group_by_buckets(buckets, [_band_pairs(met, step) for step in (1, 2, 3)],
+                                  lambda pairs: _confirmed(pairs, sizes, full, percent))
 
     named = sets.join(components.withColumnRenamed("node", "id"), "id", "left") \
         .select("id", "first_id", F.coalesce("component", "id").alias("component"))
@@ -122,6 +121,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _band_pairs(sets: DataFrame, step: int) -> DataFrame:
+    """Keys of two bands each: a used band with the one ``step`` used bands further on."""
+    used = F.filter(F.transform("sketch", lambda v, i: F.struct(i.alias("i"), v.alias("v"))),
+                    lambda band: band["v"] != 0)
+    keys = let(used, lambda bands: F.transform(positions(F.size(bands)), lambda k: F.xxhash64(
+        F.get(bands, k), F.get(bands, (k + step) % F.size(bands)))))
+    return sets.select(F.explode(keys).alias("key"), "id")
+
+
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of near copies, with all its columns.
 
