@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regnet.llm.columns import n_words, positions
 from regnet.llm.staging import staged
 
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 5_000
 
 
 def target_sizes(sizes: DataFrame, budget: float, repeats: int) -> DataFrame:
