@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from regnet.operators import threshold_stats as TS
-from regnet.operators.joins import broadcast_if_small
 from regnet.session import ensure_checkpoint_dir
 
 METHODS = ("hdt", "bic")
@@ -72,7 +71,7 @@ def binarize(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
     Thresholds hold one row per regulon and are broadcast behind a size check; the
     comparison is a map-only stage over the scores.
     """
-    th = broadcast_if_small(thresholds.select("regulon", "threshold"), 1_000_000)
+    th = thresholds.select("regulon", "threshold")
     return scores.join(th, "regulon", "left").select(
         "cell_id", "regulon", "auc", "threshold",
         F.coalesce((F.col("auc") > F.col("threshold")), F.lit(False)).cast("int").alias("active"))

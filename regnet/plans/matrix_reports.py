@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,13 @@ def integer_counts_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_count_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row naming the layer with raw integer counts and why it was chosen."""
-    return M.choose_layer_frame(M.integer_layers(Tables(spark, data_dir).counts))
+    """One row naming the layer with raw integer counts and why it was chosen; a warning is
+    given when that is not layer X, or X only for want of any integer layer."""
+    choice = M.choose_layer_frame(M.integer_layers(Tables(spark, data_dir).counts))
+    row = choice.first()
+    if row["reason"] != "x_integer":
+        warnings.warn(f"using layer {row['chosen']!r} for raw counts: {row['reason']}")
+    return choice
 
 
 def common_db_genes(spark: SparkSession, data_dir: str) -> DataFrame:

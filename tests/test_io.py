@@ -11,6 +11,7 @@ from regnet.sources import (
     read_regulons_csv,
     read_tf_list,
     read_wide_export,
+    read_wide_matrix,
 )
 
 
@@ -70,3 +71,14 @@ def test_rankings_and_annotations_by_column_name(spark, scratch):
                  "m1\tTFA\t0.0\t1.0\tgene is directly annotated\n")
     rows = read_motif_annotations_tsv(spark, ann).collect()
     assert [tuple(r) for r in rows] == [("m1", "TFA", 0.0, 1.0, "gene is directly annotated")]
+
+
+def test_wide_tables_with_dots_in_gene_names(spark, scratch):
+    matrix = spark.createDataFrame([("\tABC.2\ta`b\tX-AS1",), ("c.1\t3\t0\t1.5",)], "value string")
+    matrix.coalesce(1).write.mode("overwrite").text(f"{scratch}/wide")
+    rows = read_wide_matrix(spark, f"{scratch}/wide").collect()
+    assert sorted(map(tuple, rows)) == [("c.1", "ABC.2", 3.0), ("c.1", "X-AS1", 1.5)]
+    ranks = spark.createDataFrame([("ABC.2,motifs,D",), ("1,m.1,0",)], "value string")
+    ranks.coalesce(1).write.mode("overwrite").text(f"{scratch}/ranks")
+    rows = read_rankings_wide(spark, f"{scratch}/ranks", "db1").collect()
+    assert sorted(map(tuple, rows)) == [("db1", "m.1", "ABC.2", 1), ("db1", "m.1", "D", 0)]
