@@ -36,12 +36,14 @@ def test_one_occurrence_stays(spark):
 
 def test_simhash_counts_each_bit(spark):
     lines = ["one two three", LONG, "a " * 200_000 + "b", "x"]
+    words = {word for line in lines for word in line.split()}
+    hash_of = dict(spark.createDataFrame([(w,) for w in words], "w string").selectExpr("w", "xxhash64(w)").collect())
     row = spark.createDataFrame([(line.strip(),) for line in lines], "line string").select(
         ld.simhash(queries.F.col("line")).alias("sim"),
-        queries.F.expr(
-            "transform(if(line like '%word%', filter(split(line, ' '), w -> length(w) > 3), split(line, ' ')),"
-            " w -> xxhash64(w))").alias("h")).collect()
-    for sim, hashes in row:
+        queries.F.expr("split(line, ' ')").alias("h")).collect()
+    for sim, words in row:
+        telling = [word for word in words if len(word) > 3] or words
+        hashes = [hash_of[word] for word in telling]
         for bit in range(64):
             ones = sum(h >> bit & 1 for h in hashes)
             assert (sim >> bit & 1) == (2 * ones > len(hashes))
