@@ -104,9 +104,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     bands = sets.select("id", F.posexplode("sketch").alias("band", "value")).where("value != 0") \
         .select(F.xxhash64("band", "value").alias("key"), "id")
     buckets = shared_buckets(bands)
-    full = _full_sets(docs, sets, buckets, shingle_words)
-    sizes = sets.select("id", "n_shingles", "sketch")
-    met = sets.join(buckets.select("id").distinct(), "id")
+    met = staged(sets.join(buckets.select("id").distinct(), "id"), "candidate-sets")
+    full = _full_sets(docs, met, shingle_words)
+    sizes = met.select("id", "n_shingles", "sketch")
     components = group_by_buckets(buckets, [_band_pairs(met, step) for step in (1, 2, 3)],
                                   lambda pairs: _confirmed(pairs, sizes, full, percent))
 
@@ -147,10 +147,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
         .dropDuplicates(["row_id", "row_key", "own"]).select("row.*")
 
 
-def _full_sets(docs: DataFrame, sets: DataFrame, buckets: DataFrame, size: int) -> DataFrame:
-    """``(id, shingles)`` of every set that has a candidate, from one sample text each."""
-    wanted = sets.join(buckets.select("id").distinct(), "id") \
-        .select("id", F.col("sample.text_key").alias("text_key"), F.col("sample.doc_id").alias("key_id"))
+def _full_sets(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """``(id, shingles)`` of every one of ``sets``, from one sample text each."""
+    wanted = sets.select("id", F.col("sample.text_key").alias("text_key"),
+                         F.col("sample.doc_id").alias("key_id"))
     texts = docs.select(F.col("doc_id").alias("key_id"), F.xxhash64("text").alias("text_key"), "text")
     same = texts["key_id"].eqNullSafe(wanted["key_id"]) & (texts["text_key"] == wanted["text_key"])
     return staged(texts.join(wanted, same).select("id", "text").dropDuplicates(["id"])
