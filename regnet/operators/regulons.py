@@ -116,17 +116,28 @@ def table_summary(stacked: DataFrame) -> DataFrame:
                                         F.countDistinct("tf").alias("n_tfs"))
 
 
+def _with_direction(flat: DataFrame) -> DataFrame:
+    """Each row once per direction its context names, as ``sign`` ``(+)`` or ``(-)``."""
+    directions = F.filter(
+        F.array(F.when(F.col("context").contains("activating"), F.lit("(+)")),
+                F.when(F.col("context").contains("repressing"), F.lit("(-)"))),
+        lambda d: d.isNotNull())
+    return (flat.filter(F.col("context").isNotNull())
+            .select("tf", "motif_id", "target", "weight", F.explode(directions).alias("sign")))
+
+
 def regulon_signatures(flat: DataFrame) -> DataFrame:
     """Gene set of each regulon: union of its targets over motifs.
 
     Context ``activating`` names the regulon ``TF(+)``, ``repressing`` names it ``TF(-)``;
     rows with null context are skipped. ``weight`` is the largest weight of the target.
     """
-    directions = F.filter(
-        F.array(F.when(F.col("context").contains("activating"), F.lit("(+)")),
-                F.when(F.col("context").contains("repressing"), F.lit("(-)"))),
-        lambda d: d.isNotNull())
-    tagged = (flat.filter(F.col("context").isNotNull())
-              .select("tf", "target", "weight", F.explode(directions).alias("sign")))
-    return (tagged.groupBy("tf", "sign", "target").agg(F.max("weight").alias("weight"))
+    return (_with_direction(flat).groupBy("tf", "sign", "target").agg(F.max("weight").alias("weight"))
             .select(F.concat("tf", "sign").alias("regulon"), "tf", "target", "weight"))
+
+
+def regulon_sizes(flat: DataFrame) -> DataFrame:
+    """Distinct target genes of each regulon signature and distinct motifs behind it."""
+    return (_with_direction(flat).groupBy("tf", "sign")
+            .agg(F.countDistinct("target").alias("n_genes"), F.countDistinct("motif_id").alias("n_motifs"))
+            .select(F.concat("tf", "sign").alias("regulon"), "tf", "n_genes", "n_motifs"))

@@ -97,11 +97,12 @@ def regulon_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regulon_on_fraction_by_cell_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cells called on per regulon and annotated cell type (stored scores,
-    mean + 2 sd thresholds): which cell populations a regulon marks."""
+    mean + 2 sd thresholds): which cell populations a regulon marks. Scored cells that the
+    study does not list are left out."""
     t = Tables(spark, data_dir)
     scores = t.auc_scores
     calls = B.binarize(scores, B.unimodal_thresholds(scores))
-    typed = calls.join(t.cells.select("cell_id", "cell_type"), "cell_id", "left")
+    typed = calls.join(t.cells.select("cell_id", "cell_type"), "cell_id")
     return typed.groupBy("regulon", "cell_type").agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.sum("active").cast("long").alias("n_active"),

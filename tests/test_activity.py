@@ -48,3 +48,15 @@ def test_binarize_is_strict(spark):
     th = spark.createDataFrame([("R(+)", 0.5)], "regulon string, threshold double")
     got = {r.cell_id: r.active for r in B.binarize(scores, th).collect()}
     assert got == {"c1": 0, "c2": 1}
+
+
+def test_on_fraction_leaves_out_unlisted_cells(spark, monkeypatch):
+    class Study:
+        def __init__(self, *_):
+            self.auc_scores = spark.createDataFrame(
+                [("c1", "r", 0.5), ("c2", "r", 0.1), ("c3", "r", 0.1)], "cell_id string, regulon string, auc double")
+            self.cells = spark.createDataFrame([("c1", "T"), ("c2", None)], "cell_id string, cell_type string")
+
+    monkeypatch.setattr(Q, "Tables", Study)
+    found = Q.regulon_on_fraction_by_cell_type(spark, "study").collect()
+    assert {(r.cell_type, r.n_cells) for r in found} == {("T", 1), (None, 1)}
