@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 
 from regnet.sinks.writers import default_run_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
     The result has no lineage: a lost executor costs the tasks that ran on it, never the
-    steps before the table.
+    steps before the table. So the shuffle files behind it are freed as soon as it is written,
+    and a chain of steps needs the disk of its largest one.
     """
-    path = default_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = default_run_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
