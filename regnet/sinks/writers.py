@@ -70,19 +70,23 @@ def write_json_record(df: DataFrame, path: str) -> None:
         .write.mode("overwrite").text(path)
 
 
-def write_wide_matrix(long: DataFrame, columns: list[str], path: str, row_key: str = "cell_id",
+def write_wide_matrix(long: DataFrame, rows: DataFrame, columns: list[str], path: str,
+                      row_key: str = "cell_id", position: str = "cell_idx",
                       column_key: str = "gene_id", value: str = "cnt") -> None:
     """Dense ``rows x columns`` tab-separated export of a long matrix (absent = 0).
 
-    Each row is assembled from its own entries (at most one per column), so the work is
-    a single shuffle by row key; the column order is the given list. The header line is
+    Every row of ``rows(row_key, position)`` is written, also one without entries, in the
+    order of its position; rows that only ``long`` knows come last. Each row is assembled from its own entries (at most one per
+    column); the column order is the given list. The header line is
     written to ``<path>/header`` and the rows, in parallel part files, to ``<path>/rows``.
     """
     order = F.array(*[F.lit(c) for c in columns])
     per_row = long.groupBy(row_key).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(column_key), F.col(value).cast("double"))))
         .alias("m"))
-    lines = per_row.select(F.concat_ws("\t", F.col(row_key), F.concat_ws(
+    every_row = rows.select(row_key, position).join(per_row, row_key, "full") \
+        .orderBy(F.asc_nulls_last(position), row_key)
+    lines = every_row.select(F.concat_ws("\t", F.col(row_key), F.concat_ws(
         "\t", F.transform(order, lambda c: F.coalesce(F.element_at("m", c), F.lit(0.0))
                           .cast("string")))).alias("value"))
     header = long.sparkSession.createDataFrame([("\t".join([""] + columns),)], "value string")

@@ -1,3 +1,4 @@
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -31,9 +32,24 @@ def test_wide_export_round_trip(spark, sf001, scratch):
               .select("cell_id", "gene_id", "cnt").dropDuplicates(["cell_id", "gene_id"])
               .filter("cnt != 0"))
     genes = sorted(r.gene_id for r in counts.select("gene_id").distinct().collect())
-    write_wide_matrix(counts, genes, os.path.join(scratch, "wide"))
+    cells = spark.read.parquet(f"{sf001}/cells.parquet")
+    write_wide_matrix(counts, cells, genes, os.path.join(scratch, "wide"))
     back = read_wide_export(spark, os.path.join(scratch, "wide"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, counts.collect()))
+    written = [r.value.split("\t")[0] for r in spark.read.text(os.path.join(scratch, "wide", "rows")).collect()]
+    known = cells.select("cell_id").union(counts.select("cell_id")).distinct()
+    assert sorted(written) == sorted(r.cell_id for r in known.collect())
+
+
+def test_wide_export_keeps_row_order_and_empty_rows(spark, scratch):
+    counts = spark.createDataFrame([("c", "g2", 3), ("a", "g1", 1), ("x", "g1", 2)], "cell_id string, gene_id string, cnt int")
+    cells = spark.createDataFrame([("a", 2), ("b", 1), ("c", 0)], "cell_id string, cell_idx long")
+    write_wide_matrix(counts, cells, ["g1", "g2"], os.path.join(scratch, "wide"))
+    lines = []
+    for part in sorted(glob.glob(os.path.join(scratch, "wide", "rows", "part-*"))):
+        with open(part) as text:
+            lines += text.read().splitlines()
+    assert lines == ["c\t0.0\t3.0", "b\t0.0\t0.0", "a\t1.0\t0.0", "x\t2.0\t0.0"]
 
 
 def test_regulon_csv_with_three_header_lines(spark, scratch):
