@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regnet.llm.columns import let, lower_ascii, positions, words
-from regnet.llm.groups import group_by_buckets, shared_buckets
+from regnet.llm.groups import group_by_buckets, pairs_across, shared_buckets
 from regnet.llm.staging import staged
 
 SLICE_BITS = 7          # 128 registers
@@ -108,7 +108,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     full = _full_sets(docs, met, shingle_words)
     sizes = met.select("id", "n_shingles", "sketch")
     components = group_by_buckets(buckets, [_band_pairs(met, step) for step in (1, 2, 3)],
-                                  lambda pairs: _confirmed(pairs, sizes, full, percent))
+                                  lambda pairs: _confirmed(pairs, sizes, full, percent),
+                                  lambda left: _rare_shingle_pairs(left, full, percent))
 
     named = sets.join(components.withColumnRenamed("node", "id"), "id", "left") \
         .select("id", "first_id", F.coalesce("component", "id").alias("component"))
@@ -157,6 +158,30 @@ def _full_sets(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
                   .select("id", shingle_set(F.col("text"), size).alias("shingles")), "full-sets")
 
 
+def _rare_shingle_pairs(left: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``left(id, component)`` across components that may reach ``percent``.
+
+    The shingles of each set are put in one common order, rarest first. What two sets share
+    can't exceed what either has from their first common shingle on. So similar sets have a
+    common shingle near the start of both, where a text shared by a crowd doesn't reach.
+    """
+    sets = staged(full.join(left, "id"), "unsettled-sets")
+    tokens = sets.select("id", F.explode("shingles").alias("key"))
+    common = tokens.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    ordered = tokens.join(common, "key").groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("sets", "key"))).alias("found")) \
+        .join(sets.select("id", "component", F.size("shingles").alias("n")), "id")
+    # Shingles of one set only come first; ``rest`` counts those from the given one on.
+    keys = ordered.select("id", "component", "n", F.size("found").alias("size"), F.posexplode("found").alias("at", "s")) \
+        .select("id", "component", "n", F.col("s.key").alias("key"), (F.col("size") - F.col("at")).alias("rest")) \
+        .where(100 * F.col("rest") >= percent * F.col("n"))
+
+    def near(x: str, y: str) -> Column:
+        return (100 + percent) * F.least(f"{x}.rest", f"{y}.rest") >= percent * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+
+    return pairs_across(staged(keys, "rare-shingles"), near)
+
+
 def _confirmed(pairs: DataFrame, sizes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     def side(name: str) -> DataFrame:
         return sizes.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
