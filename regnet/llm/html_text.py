@@ -32,18 +32,22 @@ BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
     r"masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|"
     r"respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Names of the readers' part, which can be longer than the article itself.
+DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond)(?:$|\s)", re.I)
 PARAGRAPHS = frozenset("p pre td li blockquote dd".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "points", "text_chars", "link_chars", "commas")
+    __slots__ = ("tag", "parent", "names", "children", "points", "text_chars", "link_chars", "commas",
+                 "prose", "left_out")
 
-    def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Element | None, names: str = ""):
+        self.tag, self.parent, self.names = tag, parent, names
         self.children: list[Element | str] = []
         self.points = 0.0
-        self.text_chars = self.link_chars = self.commas = 0
+        self.text_chars = self.link_chars = self.commas = self.prose = 0
+        self.left_out = False
 
     def link_density(self) -> float:
         return self.link_chars / max(self.text_chars, 1)
@@ -78,10 +82,10 @@ class TreeBuilder(HTMLParser):
                 self.open.children.append(Element(tag, self.open))
             return
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        if tag in DROPPED or (names and tag != "article" and BESIDE.search(names)):
+        if tag in DROPPED:
             self.dropped.append(tag)
             return
-        self.open = Element(tag, self.open)
+        self.open = Element(tag, self.open, names)
         self.open.parent.children.append(self.open)
         self.elements.append(self.open)
 
@@ -89,25 +93,54 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)    # the slash has no meaning in HTML
 
     def handle_endtag(self, tag):
-        if self.dropped:
-            if tag in self.dropped:
-                while self.dropped.pop() != tag:
-                    pass
-        elif tag not in ("html", "body"):
-            self._close({tag})
+        if tag in self.dropped:
+            while self.dropped.pop() != tag:
+                pass
+        elif tag not in ("html", "body") and self._close({tag}):
+            self.dropped = []       # a dropped element ends with the one around it
 
     def handle_data(self, data):
         if not self.dropped:
             self.open.children.append(data)
 
-    def _close(self, tags, until=frozenset()):
+    def _close(self, tags, until=frozenset()) -> bool:
         """Close the innermost open element of ``tags`` and all within it, if there is one."""
         element = self.open
         while element.parent is not None and element.tag not in until:
             if element.tag in tags:
                 self.open = element.parent
-                return
+                return True
             element = element.parent
+        return False
+
+
+def _without_parts_beside(elements: list[Element]) -> list[Element]:
+    """Takes the parts whose names put them beside the article out of the tree.
+
+    Layout elements around the article have such words in their names too ("has-sidebar",
+    "comments-open"). So an element stays when the page's longest main or article element is
+    in it, or most of the page's text outside links and discussions.
+    """
+    beside = {element for element in elements if element.names and BESIDE.search(element.names)}
+    articles = [element for element in elements if element.tag in ("main", "article") and element not in beside]
+    for element in reversed(elements):      # children come after their parents
+        element.prose += sum(len(child.strip()) for child in element.children if isinstance(child, str))
+        if element.tag == "a":
+            element.prose = 0
+        if element.parent is not None and not DISCUSSION.search(element.names):
+            element.parent.prose += element.prose
+    around = max(articles, key=lambda element: element.prose, default=None)
+    while around is not None:
+        beside.discard(around)
+        around = around.parent
+    page = elements[0].prose
+    for element in elements[1:]:
+        element.left_out = element.parent.left_out or (element in beside and element.tag != "article" and (
+            2 * element.prose <= page or DISCUSSION.search(element.names) is not None))
+    kept = [element for element in elements if not element.left_out]
+    for element in kept:
+        element.children = [child for child in element.children if isinstance(child, str) or not child.left_out]
+    return kept
 
 
 def _measure(elements: list[Element]) -> None:
@@ -153,9 +186,10 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    _measure(builder.elements)
+    elements = _without_parts_beside(builder.elements)
+    _measure(elements)
     parts: list[str] = []
-    stack: list[Element | str] = list(reversed(_article(builder.elements)))
+    stack: list[Element | str] = list(reversed(_article(elements)))
     while stack:
         node = stack.pop()
         if isinstance(node, str):

@@ -24,6 +24,15 @@ def page(body):
      f"Head {PROSE} {PROSE}"),
     (page(f"<article><ul><li>one<li>two</ul><table><tr><td>x<td>y</table><p>{PROSE}</p></article>"),
      f"one two x y {PROSE}"),
+    # Layout names on the element around the article, with and without an article element.
+    *[(page(f"<div class='{name}'><{tag}><p>{PROSE}</p></{tag}><div class=sidebar><p>Other, news</p></div></div>"), PROSE)
+      for name in ("layout has-sidebar", "content no-sidebar", "header-fixed", "comments-open") for tag in ("article", "div")],
+    # A discussion longer than the article.
+    (page(f"<div class=comments-open><div><p>{PROSE}</p></div><div id=comments>{f'<p>{PROSE}</p>' * 5}</div></div>"), PROSE),
+    # Parts beside the article whose end tags are left out.
+    (page(f"<article><ul><li class=share>Share<li>one</ul><p class=promo>Buy<p>{PROSE}</p>"
+          f"<table><tr><td class=ads>Ad<td>x</table><div><aside>More</div><p>{PROSE}</p></article>"),
+     f"one {PROSE} x {PROSE}"),
     ("<div>" * 5000 + PROSE + "</div>" * 5000, PROSE),
 ])
 def test_main_text(html, text):
