@@ -169,7 +169,7 @@ def regulons_from_enrichment(modules: DataFrame, edges: DataFrame, rankings: Dat
                              annotations: DataFrame, nes_threshold: float = 3.0,
                              auc_threshold: float = 0.05, rank_threshold: int = 5000,
                              max_qvalue: float = 0.001, min_identity: float = 0.0) -> DataFrame:
-    """Regulons: for each TF and each motif enriched in one of its modules (NES at least
+    """Regulons: for each module of a TF and each motif enriched in it (NES at least
     ``nes_threshold``) and annotated to that TF, the leading-edge module genes.
 
     Output has the layout of the regulon table written by enrichment runs (``tf,
@@ -177,22 +177,19 @@ def regulons_from_enrichment(modules: DataFrame, edges: DataFrame, rankings: Dat
     context, target_genes, rank_at_max``) with ``context`` and ``target_genes`` as text,
     so the regulon-table steps read it like any stored run. Target weights are the edge
     importances (1.0 for the TF itself); targets are listed by weight, highest first. A
-    (TF, motif) enriched in several modules keeps its highest-NES module (then database,
-    rule and direction ascending).
+    (TF, motif) enriched in several modules or databases has a row for each, told apart by
+    ``context``; :func:`regnet.operators.regulons.deduplicate_regulons` chooses among them.
     """
     key = MODULE_KEY + ["db"]
     nes = motif_nes(module_auc(modules, rankings, auc_threshold))
     usable = usable_annotations(annotations, max_qvalue, min_identity)
     enriched = (nes.filter((F.col("nes") >= F.lit(nes_threshold)) & ~F.isnan("nes"))
                 .join(usable, ["motif_id", "tf"]))
-    order = F.row_number().over(Window.partitionBy("tf", "motif_id").orderBy(
-        F.desc("nes"), "db", "rule", "direction"))
-    chosen = enriched.withColumn("_o", order).filter(F.col("_o") == 1).drop("_o")
     n_motifs = rankings.groupBy("db").agg(F.countDistinct("motif_id").alias("m"))
     hits = _module_hits(modules, rankings, rank_threshold)
     edges_w = edges.select("tf", F.col("target").alias("gene_id"), F.col("importance").alias("w"))
-    lead = leading_edges(hits.join(chosen.select(*key).distinct(), key, "left_semi"),
-                         recovery_background(hits, n_motifs), chosen)
+    lead = leading_edges(hits.join(enriched.select(*key).distinct(), key, "left_semi"),
+                         recovery_background(hits, n_motifs), enriched)
     weighted = lead.join(edges_w, ["tf", "gene_id"], "left").select(
         *key, "motif_id", "rank_at_max", "gene_id",
         F.when(F.col("gene_id") == F.col("tf"), F.lit(1.0)).otherwise(F.col("w")).alias("w"))
@@ -203,7 +200,7 @@ def regulons_from_enrichment(modules: DataFrame, edges: DataFrame, rankings: Dat
                                              F.col("w").alias("weight")))).alias("t"))
     context = F.concat(F.lit("frozenset({'"), F.concat_ws("', '", F.col("direction"), F.col("rule"),
                                                           F.col("db")), F.lit("'})"))
-    return chosen.join(targets, key + ["motif_id"]).select(
+    return enriched.join(targets, key + ["motif_id"]).select(
         "tf", "motif_id", "auc", "nes", "motif_similarity_qvalue", "orthologous_identity",
         "annotation", context.alias("context"),
         _python_list_text(F.transform("t", lambda e: F.struct(e["target"].alias("target"),

@@ -28,8 +28,8 @@ def usable_motif_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_regulons(spark: SparkSession, data_dir: str, nes_threshold: float = 3.0,
                       rank_threshold: int = 5000) -> DataFrame:
-    """Regulons from motif enrichment of the TF modules: per TF and enriched motif
-    annotated to it, the leading-edge targets, in the regulon-table text layout."""
+    """Regulons from motif enrichment of the TF modules: per module and enriched motif
+    annotated to its TF, the leading-edge targets, in the regulon-table text layout."""
     t = Tables(spark, data_dir)
     ensure_checkpoint_dir(spark)
     modules = tf_modules(spark, data_dir).checkpoint(eager=True)

@@ -93,3 +93,35 @@ def test_enriched_regulons_read_back_as_regulon_table(spark):
     assert {r.target for r in flat} <= set(module) and len(flat) == flat[0].n_targets > 0
     weights = {r.target: r.weight for r in flat}
     assert weights.get("g000", 1.0) == 1.0 and all(w > 0 for w in weights.values())
+
+
+def test_every_enriched_module_has_its_regulon(spark):
+    # made-up study: motif m00 ranks the genes of two modules of one TF first
+    import numpy as np
+
+    from regnet.operators import motifs as MO
+    from regnet.operators import regulons as R
+
+    rng = np.random.default_rng(4)
+    genes = [f"g{i:03d}" for i in range(200)]
+    parts = {"top50": genes[:20], "top5perTarget": genes[10:30]}
+    rows = []
+    for m in range(12):
+        perm = list(range(200)) if m == 0 else list(rng.permutation(200))
+        rows += [("db1", f"m{m:02d}", genes[g], int(r)) for r, g in enumerate(perm)]
+    rankings = spark.createDataFrame(rows, "db string, motif_id string, gene_id string, rnk int")
+    modules = spark.createDataFrame([("g000", rule, "activating", g) for rule, part in parts.items() for g in part],
+                                    "tf string, rule string, direction string, gene string")
+    edges = spark.createDataFrame([("g000", g, float(40 - i)) for i, g in enumerate(genes[1:30])],
+                                  "tf string, target string, importance double")
+    annotations = spark.createDataFrame(
+        [("m00", "g000", 0.0, 1.0, "gene is directly annotated")],
+        "motif_id string, tf string, motif_similarity_qvalue double, "
+        "orthologous_identity double, annotation string")
+    out = MO.regulons_from_enrichment(modules, edges, rankings, annotations, nes_threshold=2.0,
+                                      auc_threshold=0.2, rank_threshold=100)
+    flat = R.flatten_regulons(out)
+    found = {rule: {r.target for r in flat.collect() if f"'{rule}'" in r.context} for rule in parts}
+    assert found == {rule: set(part) for rule, part in parts.items()}
+    best = R.deduplicate_regulons(flat).collect()
+    assert sorted(r.target for r in best) == genes[:30]
