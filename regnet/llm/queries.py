@@ -1,7 +1,8 @@
 """The operators on the tables of a corpus folder: ``(spark, data_dir) -> DataFrame``.
 
 A corpus folder holds ``documents`` (doc_id, text, source), ``pages`` (page_id, url, html) and
-``benchmark`` (item_id, text) as ``<name>.parquet``.
+``benchmark`` (item_id, text), and for the vector searches ``embeddings`` (vec_id, embedding), as
+``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ from regnet.llm import (
     decontamination,
     html_text,
     line_dedup,
+    metric_search,
     near_duplicates,
     quality_rules,
+    ranked_search,
     secret_scan,
     source_mixing,
     token_counts,
     url_filters,
     web_archives,
+    whitening,
 )
 from regnet.sinks.writers import default_run_dir
 
@@ -102,3 +106,19 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         of_kind(secret_scan.ACCESS_KEY).alias("n_access"), of_kind(secret_scan.HEX).alias("n_hex"),
         F.sha2(secret_scan.span_text(base), 256).alias("base_sha256"),
         secret_scan.span_text(F.col("spans")).alias("spans"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return ranked_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth id, the 10 other vectors with the highest inner product."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return metric_search.top_products(embeddings, embeddings.filter("vec_id % 100 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the eight directions of greatest variance, in standard deviations."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
