@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def answer_from_blocks(data: DataFrame, questions: DataFrame, load: Callable[[pa.Table], object],
@@ -40,7 +41,14 @@ def answer_from_blocks(data: DataFrame, questions: DataFrame, load: Callable[[pa
                 if loaded is not None:
                     yield from answer(loaded, part)
 
-    both = data.withColumn("asks", F.lit(False)).unionByName(
-        questions.withColumn("asks", F.lit(True)), allowMissingColumns=True)
+    def filled(rows: DataFrame, others: DataFrame) -> DataFrame:
+        # lists are empty, not null: Spark's size check of an Arrow batch takes time that grows
+        # with the square of the length of a run of null lists
+        return rows.select("*", *[
+            (F.array() if isinstance(field.dataType, ArrayType) else F.lit(None)).cast(field.dataType)
+            .alias(field.name) for field in others.schema if field.name not in rows.columns])
+
+    both = filled(data.withColumn("asks", F.lit(False)), questions).unionByName(
+        filled(questions.withColumn("asks", F.lit(True)), data))
     return (both.repartition("block").sortWithinPartitions("block", "asks")
             .mapInArrow(run, schema))
