@@ -38,15 +38,15 @@ ENTRY = ("tree long, page int, below int, vec_id long, entry array<long>, centre
          "radius double")
 # Distances come from whole numbers by square roots; this part of their size covers the rounding.
 ROUNDING = 1e-6
+# Whole numbers below this are exact in floating point.
+EXACT = 2.0 ** 52
 
 
-def products(vectors: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole-number vectors; in floating point where that is exact."""
-    def longest(v):
-        return np.sqrt((v.astype(float) ** 2).sum(axis=-1).max(initial=0))
-
-    if longest(vectors) * longest(other) < 2 ** 52:
-        return (vectors.astype(float) @ other.astype(float)).astype(np.int64)
+def products(vectors: np.ndarray, other: np.ndarray, longest: float) -> np.ndarray:
+    """Exact inner products of whole-number vectors, none of which has a square length above
+    ``longest``; in floating point, which is faster, where that is exact too."""
+    if longest < EXACT:
+        return vectors.astype(float, copy=False) @ other.astype(float, copy=False)
     return vectors @ other
 
 
@@ -65,8 +65,8 @@ def pack_tree(tree: int, ids: np.ndarray, vectors: np.ndarray, longest: float) -
     while len(level["at"]) > PAGE_ENTRIES:
         at = level["at"]
         centres = at[::PAGE_ENTRIES // 2]
-        to_centres = distances(products(vectors[at], vectors[centres].T), lengths[at][:, None],
-                               lengths[centres][None, :], longest)
+        to_centres = distances(products(vectors[at], vectors[centres].T, longest),
+                               lengths[at][:, None], lengths[centres][None, :], longest)
         nearest = to_centres.argmin(axis=1)
         above = {"below": [], "radius": [], "at": []}
         for centre in np.unique(nearest):
@@ -94,6 +94,8 @@ class Tree:
     def __init__(self, entries: pa.Table, longest: float):
         order = np.argsort(entries["page"].to_numpy(), kind="stable")
         vectors = as_matrix(entries["entry"])[order]
+        if longest < EXACT:
+            vectors = vectors.astype(float)
         columns = [entries[c].to_numpy()[order] for c in ("below", "vec_id", "centre_distance", "radius")]
         _, starts = np.unique(entries["page"].to_numpy()[order], return_index=True)
         ends = [*starts[1:], len(order)]
@@ -103,6 +105,7 @@ class Tree:
     def search(self, own_id: int, query: np.ndarray, k: int, floor: int | None) -> list[tuple[int, int]]:
         """``(score, -id)`` of the ``k`` best entries, without those below the score ``floor``."""
         query_length = float((query.astype(float) ** 2).sum())
+        query = query[:self.pages[0][0].shape[1]]
         slack = ROUNDING * (np.sqrt(self.longest) + np.sqrt(query_length))
 
         def reach(score):
@@ -118,18 +121,18 @@ class Tree:
                 break
             vectors, below, ids, centre_distance, radius = self.pages[page]
             if to_centre is not None:
-                near = np.flatnonzero(np.abs(to_centre - centre_distance) - radius <= within)
-                vectors, below, ids, radius = vectors[near], below[near], ids[near], radius[near]
-            if not len(ids):
-                continue
-            width = min(vectors.shape[1], len(query))
-            scores = products(vectors[:, :width], query[:width])
+                near = np.abs(to_centre - centre_distance) - radius <= within
+                if not near.any():
+                    continue
+                if not near.all():
+                    vectors, below, ids, radius = vectors[near], below[near], ids[near], radius[near]
+            scores = products(vectors, query, self.longest)
             if below[0] < 0:
                 least = best[0][0] if len(best) == k else floor
                 if least is not None:
                     wanted = scores >= least
                     scores, ids = scores[wanted], ids[wanted]
-                for score, vec_id in zip(scores.tolist(), ids.tolist()):
+                for score, vec_id in zip(map(int, scores), ids.tolist()):
                     if vec_id != own_id:
                         (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -vec_id))
                 if len(best) == k:
@@ -146,7 +149,7 @@ def search_trees(entries: DataFrame, questions: DataFrame, k: int, longest: floa
     """``(query_id, vec_id, score)``: the best entries of each tree for each question to it."""
     def answer(tree: Tree, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found = [(own_id, -minus_id, score) for own_id, query, floor in zip(
-                     asked["query_id"].to_pylist(), as_matrix(asked["query"]), asked["floor"].to_pylist())
+                     asked["query_id"].to_pylist(), as_matrix(asked["query"], tree.pages[0][0].shape[1]), asked["floor"].to_pylist())
                  for score, minus_id in tree.search(own_id, query, k, floor)]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
@@ -170,11 +173,16 @@ def top_products(embeddings: DataFrame, query_rows: DataFrame, k: int = 10, id_c
     queries = whole_vectors(query_rows, id_column, vector_column).groupBy(F.col("vec_id").alias("query_id")) \
         .agg(F.min("vec").alias("query"))
     vectors = whole_vectors(embeddings, id_column, vector_column)
-    squares = F.aggregate("vec", F.lit(0.0), lambda total, c: total + c.cast("double") * c.cast("double"))
-    size = vectors.agg(F.count("*").alias("n"), F.max(squares).alias("longest"), F.max(F.size("vec")).alias("width")).first()
+
+    def square(vector):
+        return F.aggregate(vector, F.lit(0.0), lambda total, c: total + c.cast("double") * c.cast("double"))
+
+    size = vectors.agg(F.count("*").alias("n"), F.max(square("vec")).alias("longest"),
+                       F.max(F.size("vec")).alias("width")).first()
     if not size["n"]:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    longest, width = size["longest"], size["width"]
+    longest = max(size["longest"], queries.agg(F.max(square("query"))).first()[0] or 0.0)
+    width = size["width"]
     n_regions = min(MAX_REGIONS, -(-size["n"] // TREE_ROWS))
     drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id", "vec").limit(n_regions).toArrow()
     centres = as_matrix(drawn["vec"], width)
@@ -183,7 +191,7 @@ def top_products(embeddings: DataFrame, query_rows: DataFrame, k: int = 10, id_c
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = as_matrix(batch["vec"], width)
-            away = distances(products(rows, centres.T), (rows.astype(float) ** 2).sum(axis=1)[:, None],
+            away = distances(products(rows, centres.T, longest), (rows.astype(float) ** 2).sum(axis=1)[:, None],
                              centre_lengths[None, :], longest)
             yield pa.RecordBatch.from_arrays(
                 [batch["vec_id"], batch["vec"], pa.array(away.argmin(axis=1), pa.int32()),
@@ -214,7 +222,7 @@ def top_products(embeddings: DataFrame, query_rows: DataFrame, k: int = 10, id_c
             for batch in batches:
                 rows = as_matrix(batch["query"], width)[:, :width]
                 lengths = (rows.astype(float) ** 2).sum(axis=1)
-                scores = products(rows, centres[filled].T)
+                scores = products(rows, centres[filled].T, longest)
                 away = np.sqrt(np.maximum(lengths[:, None] + longest - 2.0 * scores, 0))
                 home = away.argmin(axis=1)
                 asked, trees = np.arange(len(rows)), first_tree[home]
