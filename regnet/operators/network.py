@@ -9,12 +9,18 @@ statistics instead of dense expression vectors.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regnet.operators.ordering import exact_percentile, top_n_per_group, with_global_position
 from regnet.session import ensure_checkpoint_dir
 
+# Cells whose values one task holds, and targets multiplied at a time.
+BLOCK_CELLS = 2048
+PRODUCT_TARGETS = 512
+
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
     """Identical repeated rows once."""
@@ -75,26 +81,16 @@ def top_tfs_per_target(clean: DataFrame, n: int = 5) -> DataFrame:
                            salt_column="tf")
 
 
-def pair_correlation(pairs: DataFrame, entries: DataFrame, n_cells: int,
-                     in_tasks: bool = True) -> DataFrame:
+def pair_correlation(pairs: DataFrame, entries: DataFrame, n_cells: int) -> DataFrame:
     """Pearson correlation over ``n_cells`` cells for each ``(tf, target)`` pair.
 
-    ``entries`` are the sparse values ``(cell_id, gene_id, cnt)`` of the cells (absent =
-    0). Per-gene sums and sums of squares come from one aggregate. The cross term
-    ``sum x*y`` is computed inside cell-partitioned tasks from dense cell blocks
-    (:func:`pair_cross_products`), so no row per (cell, pair) is ever shuffled; above the
-    pair-list size bound, or with ``in_tasks=False``, TF entries are joined to the pairs
-    on the TF, then to target entries on (cell, target), and summed per pair with
-    map-side combine. Zero variance gives null.
+    ``entries`` are the sparse values ``(cell_id, gene_id, cnt)`` of the cells, one per cell and
+    gene (absent = 0). Sums and sums of squares per gene come from one aggregate, the products
+    from :func:`pair_products`. Zero variance gives null.
     """
     nz = entries.filter(F.col("cnt") != 0)
     stats = nz.groupBy("gene_id").agg(F.sum("cnt").alias("s1"), F.sum(F.col("cnt") ** 2).alias("s2"))
-    cross = pair_cross_products(pairs, nz) if in_tasks else None
-    if cross is None:
-        x = nz.select("cell_id", F.col("gene_id").alias("tf"), F.col("cnt").alias("x"))
-        y = nz.select("cell_id", F.col("gene_id").alias("target"), F.col("cnt").alias("y"))
-        cross = (x.join(pairs, "tf").join(y, ["cell_id", "target"])
-                 .groupBy("tf", "target").agg(F.sum(F.col("x") * F.col("y")).alias("sxy")))
+    cross = pair_products(pairs, nz)
     sx = stats.select(F.col("gene_id").alias("tf"), F.col("s1").alias("sx1"), F.col("s2").alias("sx2"))
     sy = stats.select(F.col("gene_id").alias("target"), F.col("s1").alias("sy1"), F.col("s2").alias("sy2"))
     n = F.lit(float(n_cells))
@@ -160,144 +156,50 @@ def module_members(clean: DataFrame, rho: DataFrame, min_genes: int = 20,
     return with_tf.join(keep, ["tf", "rule", "direction"], "left_semi").checkpoint(eager=True)
 
 
-def boosted_edges(entries: DataFrame, tfs: DataFrame, seed: int = 0,
-                  learning_rate: float = 0.01, max_rounds: int = 5000,
-                  feature_fraction: float = 0.1, row_fraction: float = 0.9,
-                  patience: int = 25, n_bins: int = 32,
-                  max_tf_matrix: int = 400_000_000) -> DataFrame:
-    """TF-to-target importances learned per target gene by gradient-boosted stumps:
-    ``(tf, target, importance)``, importance > 0, TF never its own target.
-
-    ``entries`` is the (sub)matrix ``(cell_id, gene_id, cnt)`` the network is inferred
-    from -- usually a cell subsample. Its TF columns are binned and broadcast as one
-    dense ``cells x TFs`` byte matrix; that matrix is bounded by the subsample size and
-    the TF list, and is checked against ``max_tf_matrix`` bytes before it is built (use
-    a smaller cell subsample beyond it). Each target gene is one grouped pandas task
-    holding only that gene's stored values, so tasks are bounded by the cell count.
-    """
-    import numpy as np
-    import pandas as pd
-
-    from regnet.operators import boosting as BO
-
-    spark = entries.sparkSession
-    genes = entries.select("gene_id").distinct()
-    tf_names = sorted(r["tf"] for r in tfs.select("tf").distinct()
-                      .join(genes.withColumnRenamed("gene_id", "tf"), "tf", "left_semi").collect())
-    cells = with_global_position(entries.select("cell_id").distinct(), [F.col("cell_id")], "cpos")
-    n_cells = cells.count()
-    if not tf_names or n_cells < 2:
-        return spark.createDataFrame([], "tf string, target string, importance double")
-    if n_cells * len(tf_names) > max_tf_matrix:
-        raise ValueError(
-            f"TF matrix of {n_cells} cells x {len(tf_names)} TFs exceeds {max_tf_matrix} "
-            "bytes; infer edges on a cell subsample")
-    tf_index = {t: i for i, t in enumerate(tf_names)}
-    tf_table = spark.createDataFrame([(t, i) for t, i in tf_index.items()], "gene_id string, tpos int")
-    cell_pos = cells.select("cell_id", F.col("cpos").cast("int"))
-    tf_vals = (entries.join(F.broadcast(tf_table), "gene_id")
-               .join(cell_pos, "cell_id").select("cpos", "tpos", "cnt").toPandas())
-    dense = np.zeros((n_cells, len(tf_names)), dtype=np.float32)
-    dense[tf_vals["cpos"].to_numpy(), tf_vals["tpos"].to_numpy()] = tf_vals["cnt"].to_numpy()
-    binned = np.column_stack([BO.quantile_bins(dense[:, j], n_bins) for j in range(dense.shape[1])])
-    b_bins = spark.sparkContext.broadcast(binned)
-    b_names = spark.sparkContext.broadcast(tf_names)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        target = pdf["gene_id"].iloc[0]
-        bins, names = b_bins.value, b_names.value
-        y = np.zeros(bins.shape[0])
-        y[pdf["cpos"].to_numpy()] = pdf["cnt"].to_numpy()
-        allowed = np.array([n != target for n in names])
-        imp = BO.boost_importances(bins, y, allowed, BO.target_seed(seed, target),
-                                   learning_rate, max_rounds, feature_fraction, row_fraction,
-                                   patience, n_bins=256)
-        keep = np.flatnonzero(imp > 0)
-        return pd.DataFrame({"tf": pd.Series([names[i] for i in keep], dtype=object),
-                             "target": pd.Series([target] * len(keep), dtype=object),
-                             "importance": pd.Series(imp[keep], dtype=float)})
-
-    values = entries.join(cell_pos, "cell_id").select("gene_id", "cpos", "cnt")
-    return values.groupBy("gene_id").applyInPandas(
-        fit, "tf string, target string, importance double")
-
-
-def pair_cross_products(pairs: DataFrame, entries: DataFrame, max_pairs: int = 10_000_000,
-                        block_cells: int = 256, pair_chunk: int = 32_768) -> DataFrame | None:
-    """``(tf, target, sxy)``: sum over cells of TF value times target value, for every
-    pair, computed inside cell-partitioned tasks.
-
-    The pair list (two small integers per pair, a reference-sized table) is broadcast
-    after a size check; ``None`` is returned above ``max_pairs`` so the caller can use
-    the join form. Each task turns blocks of its cells into dense ``cells x genes``
-    arrays over the genes of the pairs and adds the products of each pair's two columns;
-    per-task vectors are summed by a chunked Spark aggregate and stay distributed.
+def pair_products(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(tf, target, sxy)``: the sum over all cells of TF value times target value, by pair.
+
+    Cells are dealt into blocks. A task holds the values of one block of cells and multiplies the
+    TF columns with the target columns as dense matrices, a few hundred targets at a time; the
+    sums of the wanted pairs leave it and are added up over blocks. Values travel once, the pairs
+    once for each block, as two numbers each.
     """
-    import numpy as np
-    import pandas as pd
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
-
-    spark = pairs.sparkSession
-    n_pairs = pairs.count()
-    if n_pairs > max_pairs:
-        return None
-    if n_pairs == 0:
-        return spark.createDataFrame([], "tf string, target string, sxy double")
-    indexed = with_global_position(pairs.select("tf", "target"),
-                                   [F.col("tf"), F.col("target")], "pid")
-    gene_names = sorted(r[0] for r in indexed.select(F.col("tf").alias("g"))
-                        .union(indexed.select(F.col("target").alias("g"))).distinct().collect())
-    gpos = {g: i for i, g in enumerate(gene_names)}
-    gene_df = spark.createDataFrame([(g, i) for g, i in gpos.items()], "gene_id string, gpos int")
-    # only integer positions reach the driver: three ints per pair
-    table = (indexed.join(F.broadcast(gene_df.withColumnRenamed("gene_id", "tf")
-                                      .withColumnRenamed("gpos", "pt")), "tf")
-             .join(F.broadcast(gene_df.withColumnRenamed("gene_id", "target")
-                               .withColumnRenamed("gpos", "pg")), "target")
-             .select("pid", "pt", "pg").toPandas().sort_values("pid"))
-    pt = table["pt"].to_numpy(dtype=np.int64)
-    pg = table["pg"].to_numpy(dtype=np.int64)
-    sc = spark.sparkContext
-    b_pairs = sc.broadcast((pt, pg))
-    n_genes = len(gene_names)
-    chunk = 8192
-    n_parts = max(sc.defaultParallelism, entries.rdd.getNumPartitions())
-    values = (entries.join(F.broadcast(gene_df), "gene_id")
-              .select(F.xxhash64("cell_id").alias("ckey"), "cell_id", "gpos", F.col("cnt").alias("x"))
-              .repartition(n_parts, "cell_id").sortWithinPartitions("cell_id")
-              .select("ckey", "gpos", "x"))
-
-    def partial(batches):
-        keys, gp, xs = [], [], []
-        for b in batches:
-            keys.append(b["ckey"].to_numpy())
-            gp.append(b["gpos"].to_numpy(dtype=np.int64))
-            xs.append(b["x"].to_numpy(dtype=float))
-        if not keys:
-            return
-        key = np.concatenate(keys)
-        gp, xs = np.concatenate(gp), np.concatenate(xs)
-        codes = np.cumsum(np.r_[True, key[1:] != key[:-1]]) - 1
-        n_cells = int(codes[-1]) + 1
-        tf_idx, tg_idx = b_pairs.value
-        total = np.zeros(len(tf_idx))
-        starts = np.searchsorted(codes, np.arange(0, n_cells, block_cells))
-        ends = np.append(starts[1:], len(codes))
-        for blk, (s, e) in enumerate(zip(starts, ends)):
-            c0 = blk * block_cells
-            dense = np.zeros((min(block_cells, n_cells - c0), n_genes))
-            dense[codes[s:e] - c0, gp[s:e]] = xs[s:e]
-            for p0 in range(0, len(tf_idx), pair_chunk):
-                a = dense[:, tf_idx[p0:p0 + pair_chunk]]
-                b = dense[:, tg_idx[p0:p0 + pair_chunk]]
-                total[p0:p0 + pair_chunk] += np.einsum("ij,ij->j", a, b)
-        starts_c = range(0, len(total), chunk)
-        yield pd.DataFrame({"chunk": [c // chunk for c in starts_c],
-                            "v": [total[c:c + chunk] for c in starts_c]})
-
-    sums = (values.mapInPandas(partial, "chunk int, v array<double>").groupBy("chunk")
-            .agg(vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("v")))
-    flat = sums.select(F.posexplode("v").alias("j", "sxy"), "chunk").select(
-        (F.col("chunk").cast("long") * chunk + F.col("j")).alias("pid"), "sxy")
-    return indexed.join(flat, "pid").select("tf", "target", "sxy")
+    genes = with_global_position(entries.select("gene_id").distinct(), [F.col("gene_id")], "gene") \
+        .select("gene_id", F.col("gene").cast("int"))
+    n_blocks = -(-entries.select("cell_id").distinct().count() // BLOCK_CELLS) or 1
+    cell = F.xxhash64("cell_id")
+    values = entries.join(genes, "gene_id").select(
+        F.pmod(cell, F.lit(n_blocks)).cast("int").alias("block"), cell.alias("cell"), "gene", F.col("cnt").cast("double"))
+    numbered = (pairs.join(genes.toDF("tf", "x"), "tf").join(genes.toDF("target", "y"), "target")
+                .select("tf", "target", "x", "y"))
+    wanted = numbered.select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"), "x", "y")
+
+    def multiply(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        asked = asked[["x", "y"]].sort_values("y", ignore_index=True)
+        if held.empty or asked.empty:
+            return asked.assign(sxy=0.0)
+        cells, rows = np.unique(held["cell"].to_numpy(), return_inverse=True)
+        held = held.assign(row=rows).sort_values("gene")
+        gene, row, value = (held[c].to_numpy() for c in ("gene", "row", "cnt"))
+
+        def columns(chosen: np.ndarray) -> np.ndarray:
+            """Dense columns of a sorted list of genes."""
+            dense = np.zeros((len(cells), len(chosen)))
+            first, last = np.searchsorted(gene, chosen), np.searchsorted(gene, chosen, side="right")
+            for at, (start, end) in enumerate(zip(first, last)):
+                dense[row[start:end], at] = value[start:end]
+            return dense
+
+        factors, x = np.unique(asked["x"].to_numpy(), return_inverse=True)
+        targets, y = np.unique(asked["y"].to_numpy(), return_inverse=True)
+        factor_columns = columns(factors).T
+        sums = np.empty(len(asked))
+        for start in range(0, len(targets), PRODUCT_TARGETS):
+            products = factor_columns @ columns(targets[start:start + PRODUCT_TARGETS])
+            of = slice(*np.searchsorted(y, [start, start + PRODUCT_TARGETS]))
+            sums[of] = products[x[of], y[of] - start]
+        return asked.assign(sxy=sums)
+
+    sums = (values.groupBy("block").cogroup(wanted.groupBy("block"))
+            .applyInPandas(multiply, "x int, y int, sxy double").groupBy("x", "y").agg(F.sum("sxy").alias("sxy")))
+    return numbered.join(sums, ["x", "y"]).select("tf", "target", "sxy")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regnet.operators import motifs as MO
 from regnet.operators import network as N
+from regnet.operators.boosting import boosted_edges
 from regnet.plans import jobs
 from regnet.sinks.writers import all_outputs_exist, materialize
 from regnet.sources.tables import Tables
@@ -64,7 +65,7 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str,
         entries = network_matrix.select("cell_id", "gene_id", "cnt")
         edges_path = posixpath.join(path("edges"), "adjacencies")
         if overwrite or not all_outputs_exist(spark, [edges_path]):
-            materialize(N.boosted_edges(entries, t.tfs, seed=seed, **(boosting or {})),
+            materialize(boosted_edges(entries, t.tfs, seed=seed, **(boosting or {})),
                         edges_path, overwrite=True)
         out["edges"] = spark.read.parquet(edges_path)
     else:

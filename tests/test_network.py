@@ -1,10 +1,14 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from regnet.operators import matrix as M
 from regnet.operators import network as N
+from regnet.operators.boosting import SparseFeatures, boosted_edges, fit_tree
 from regnet.operators.ordering import exact_percentile, with_global_position
 from regnet.plans import edge_reports as Q
 from regnet.plans import sql as S
+from regnet.sources.tables import Tables
 from tests.oracle import assert_same_rows, duck
 
 NAMES = ["restrict_edges_to_tfs", "edge_list", "top_percentile_edges",
@@ -42,8 +46,6 @@ def test_exact_percentile_interpolates(spark):
 
 def test_boosted_edges_rank_planted_regulator_first(spark):
     # made-up matrix: target g1 follows tfA; tfB and tfC are noise; tfA is also a target
-    import numpy as np
-
     rng = np.random.default_rng(8)
     rows = []
     for c in range(300):
@@ -54,7 +56,7 @@ def test_boosted_edges_rank_planted_regulator_first(spark):
                 rows.append((f"c{c:03d}", gene, float(v)))
     entries = spark.createDataFrame(rows, "cell_id string, gene_id string, cnt double")
     tfs = spark.createDataFrame([("tfA",), ("tfB",), ("tfC",), ("tfA",)], "tf string")
-    edges = N.boosted_edges(entries, tfs, seed=1, learning_rate=0.1, max_rounds=200,
+    edges = boosted_edges(entries, tfs, seed=1, learning_rate=0.1, max_rounds=200,
                             feature_fraction=1.0).collect()
     assert all(r.tf != r.target for r in edges)
     g1 = {r.tf: r.importance for r in edges if r.target == "g1"}
@@ -62,17 +64,63 @@ def test_boosted_edges_rank_planted_regulator_first(spark):
     assert g1["tfA"] > 10 * max(g1.get("tfB", 0.0), g1.get("tfC", 0.0))
 
 
-def test_cross_products_in_tasks_equal_the_join_form(spark, sf001):
-    from regnet.operators import matrix as M
-    from regnet.sources.tables import Tables
+def test_boosted_trees_find_regulators_that_only_act_together(spark):
+    # made-up matrix: the target is on when exactly one of tfA and tfB is, so neither tells
+    # anything about it alone; tfC and tfD are noise
+    rng = np.random.default_rng(3)
+    rows = []
+    for c in range(400):
+        a, b, x, y = rng.integers(0, 2, 4)
+        for gene, v in (("tfA", a), ("tfB", b), ("tfC", x), ("tfD", y), ("g1", 5 * (a ^ b))):
+            if v:
+                rows.append((f"c{c:03d}", gene, float(v)))
+    entries = spark.createDataFrame(rows, "cell_id string, gene_id string, cnt double")
+    tfs = spark.createDataFrame([("tfA",), ("tfB",), ("tfC",), ("tfD",)], "tf string")
+
+    def importance(depth):
+        edges = boosted_edges(entries, tfs, learning_rate=0.1, max_rounds=200, feature_fraction=1.0, depth=depth)
+        return {r.tf: r.importance for r in edges.filter("target = 'g1'").collect()}
+
+    together, alone = importance(3), importance(1)
+    assert min(together["tfA"], together["tfB"]) > 0
+    assert together["tfA"] + together["tfB"] > 10 * (together.get("tfC", 0) + together.get("tfD", 0))
+    assert together["tfA"] + together["tfB"] > 20 * sum(alone.values())
+
+
+def test_tree_splits_equal_dense_search():
+    """The first split of a tree removes as much loss as the best cut of any column."""
+    rng = np.random.default_rng(2)
+    dense = rng.poisson(0.7, size=(120, 6)).astype(float)
+    y = dense[:, 2] * 2 - dense[:, 4] + rng.normal(size=120)
+    cells, features = np.nonzero(dense)
+    data = SparseFeatures(features, cells, dense[cells, features])
+    gains = np.zeros(6)
+    values = fit_tree(data, y - y.mean(), np.ones(120), np.arange(6), 6, 1, rng, gains)
+
+    def loss(split):
+        return sum(((y[part] - y[part].mean()) ** 2).sum() for part in (split, ~split) if part.any())
+
+    best = min((loss(dense[:, f] >= cut), f) for f in range(6) for cut in np.unique(dense[:, f])[1:])
+    assert gains.argmax() == best[1] and np.isclose(gains.sum(), ((y - y.mean()) ** 2).sum() - best[0])
+    assert np.isclose(((y - y.mean() - values) ** 2).sum(), best[0])
+
 
+def test_correlation_over_cell_blocks_equals_the_dense_matrix(spark, sf001, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_CELLS", 100)
+    monkeypatch.setattr(N, "PRODUCT_TARGETS", 7)
     t = Tables(spark, sf001)
     entries = M.layer_entries(t.counts, "counts", cells=t.cells, genes=t.genes)
     pairs = t.edges.select("tf", "target").distinct().filter(F.col("tf") != F.col("target"))
     n = t.cells.count()
-    fast = {(r.tf, r.target): r.rho for r in N.pair_correlation(pairs, entries, n).collect()}
-    slow = {(r.tf, r.target): r.rho
-            for r in N.pair_correlation(pairs, entries, n, in_tasks=False).collect()}
-    assert fast.keys() == slow.keys() and len(fast) > 0
-    for key, value in slow.items():
-        assert (value is None and fast[key] is None) or abs(value - fast[key]) < 1e-9
+    dense = entries.toPandas().pivot(index="cell_id", columns="gene_id", values="cnt").fillna(0.0)
+    moments = {g: (dense[g].sum() / n, (dense[g] ** 2).sum() / n) for g in dense}
+    got = N.pair_correlation(pairs, entries, n).collect()
+    assert len(got) == pairs.count() and sum(r.rho is not None for r in got) > 1000
+    for r in got[::7]:
+        (mx, sx), (my, sy) = moments.get(r.tf, (0, 0)), moments.get(r.target, (0, 0))
+        variances = (sx - mx * mx) * (sy - my * my)
+        if variances > 1e-12:
+            rho = ((dense[r.tf] * dense[r.target]).sum() / n - mx * my) / variances ** 0.5
+            assert abs(r.rho - rho) < 1e-9
+        else:
+            assert r.rho is None
