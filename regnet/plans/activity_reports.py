@@ -131,3 +131,12 @@ def binarize_adaptive(spark: SparkSession, data_dir: str, method: str = "hdt",
     thresholds = B.apply_overrides(derived.select("regulon", "threshold"), overrides)
     return B.binarize(scores, thresholds).select("cell_id", "regulon", "auc", "threshold",
                                                  "active")
+
+
+def regulon_specificity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How specific each regulon's activity is to each annotated cell type: one minus the root of
+    the Jensen-Shannon divergence (base 2) between the regulon's share of activity by cell and an
+    even spread over the type's cells. Scores of cells without a type are left out."""
+    t = Tables(spark, data_dir)
+    typed = t.auc_scores.join(t.cells.filter("cell_type is not null").select("cell_id", "cell_type"), "cell_id")
+    return A.specificity(typed, "cell_type")

@@ -82,17 +82,3 @@ def slice_cells(spark: SparkSession, data_dir: str, selection: DataFrame,
                 layer: str = "counts") -> DataFrame:
     """Entries of the selected cells (``selection`` has a ``cell_id`` column)."""
     return M.slice_cells(M.layer_entries(Tables(spark, data_dir).counts, layer), selection)
-
-
-def same_gene_universe_check(spark: SparkSession, data_dir: str,
-                             selection: DataFrame) -> DataFrame:
-    """Compare the gene list carried by the subset matrix with the full matrix's.
-
-    Both matrices come from one prepared matrix, so both carry its kept-gene list;
-    the check guards that scoring sees exactly the genes network inference saw.
-    """
-    t = Tables(spark, data_dir)
-    layer, _ = M.choose_layer(t.counts)
-    full, kept = M.prepared_matrix(t.counts, t.genes, t.rankings, t.cells, layer)
-    subset_genes = kept
-    return M.gene_universe_diff(subset_genes, kept)

@@ -87,6 +87,8 @@ TABLES = {
     "tfs": TFS,
     "motif_annotations": MOTIF_ANNOTATIONS,
     "rankings": RANKINGS,
+    "custom_motif_annotations": MOTIF_ANNOTATIONS,
+    "custom_rankings": RANKINGS,
     "edges": EDGES,
     "regulons": REGULONS_RAW,
     "auc_scores": AUC_SCORES,

@@ -7,7 +7,7 @@ from regnet.sources.text import (
     read_rankings_wide,
     read_regulons_csv,
     read_tf_list,
-    read_wide_export,
+    read_wide_text,
     read_wide_matrix,
 )
 
@@ -17,7 +17,7 @@ __all__ = [
     "read_edges_tsv",
     "read_motif_annotations_tsv",
     "read_rankings_wide",
-    "read_wide_export",
+    "read_wide_text",
     "read_regulons_csv",
     "read_tf_list",
     "read_wide_matrix",
