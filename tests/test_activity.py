@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from regnet.operators import activity as A
@@ -60,3 +61,32 @@ def test_on_fraction_leaves_out_unlisted_cells(spark, monkeypatch):
     monkeypatch.setattr(Q, "Tables", Study)
     found = Q.regulon_on_fraction_by_cell_type(spark, "study").collect()
     assert {(r.cell_type, r.n_cells) for r in found} == {("T", 1), (None, 1)}
+
+
+def test_specificity_equals_the_full_divergence(spark, sf001):
+    got = {(r.regulon, r.cell_type): (r.specificity, r.n_cells) for r in Q.regulon_specificity(spark, sf001).collect()}
+    types = {r.cell_id: r.cell_type for r in spark.read.parquet(f"{sf001}/cells.parquet").collect() if r.cell_type is not None}
+    scores = spark.read.parquet(f"{sf001}/auc_scores.parquet").toPandas()
+    scores = scores[scores["cell_id"].isin(types)].assign(t=lambda d: d["cell_id"].map(types))
+    expected = {}
+    for regulon, rows in scores.groupby("regulon"):
+        total = rows["auc"].sum()
+        for t in set(rows["t"]):
+            inside = (rows["t"] == t).to_numpy()
+            if total == 0:
+                expected[regulon, t] = (None, inside.sum())
+                continue
+            p, q = rows["auc"].to_numpy() / total, inside / inside.sum()
+            m = (p + q) / 2
+            d = sum((x[x > 0] * np.log2(x[x > 0] / m[x > 0])).sum() for x in (p, q)) / 2
+            expected[regulon, t] = (1 - np.sqrt(d), inside.sum())
+    assert got.keys() == expected.keys() and any(v is None for v, _ in got.values())
+    for key, (value, n) in expected.items():
+        assert got[key][1] == n and (got[key][0] is None if value is None else abs(got[key][0] - value) < 1e-9)
+
+
+def test_specificity_is_one_for_activity_in_exactly_one_type(spark):
+    scores = spark.createDataFrame([(c, "R", a, t) for c, a, t in [("a", 0.2, "x"), ("b", 0.2, "x"), ("c", 0.0, "y")]],
+                                   "cell_id string, regulon string, auc double, cell_type string")
+    got = {r.cell_type: r.specificity for r in A.specificity(scores, "cell_type").collect()}
+    assert got == {"x": 1.0, "y": 0.0}

@@ -1,18 +1,20 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from regnet.operators import regulons as R
-from regnet.sinks.writers import write_lines, write_tsv, write_wide_matrix
+from regnet.sinks import writers
+from regnet.sinks.writers import write_lines, write_tsv
 from regnet.sources import (
     read_edges_tsv,
     read_motif_annotations_tsv,
     read_rankings_wide,
     read_regulons_csv,
     read_tf_list,
-    read_wide_export,
     read_wide_matrix,
+    read_wide_text,
 )
 
 
@@ -27,29 +29,58 @@ def test_edges_and_tf_list_round_trip(spark, sf001, scratch):
         sorted(r.tf for r in tfs.collect())
 
 
-def test_wide_export_round_trip(spark, sf001, scratch):
-    counts = (spark.read.parquet(f"{sf001}/counts.parquet").filter("layer = 'counts'")
-              .select("cell_id", "gene_id", "cnt").dropDuplicates(["cell_id", "gene_id"])
-              .filter("cnt != 0"))
-    genes = sorted(r.gene_id for r in counts.select("gene_id").distinct().collect())
-    cells = spark.read.parquet(f"{sf001}/cells.parquet")
-    write_wide_matrix(counts, cells, genes, os.path.join(scratch, "wide"))
-    back = read_wide_export(spark, os.path.join(scratch, "wide"))
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, counts.collect()))
-    written = [r.value.split("\t")[0] for r in spark.read.text(os.path.join(scratch, "wide", "rows")).collect()]
-    known = cells.select("cell_id").union(counts.select("cell_id")).distinct()
-    assert sorted(written) == sorted(r.cell_id for r in known.collect())
-
-
-def test_wide_export_keeps_row_order_and_empty_rows(spark, scratch):
-    counts = spark.createDataFrame([("c", "g2", 3), ("a", "g1", 1), ("x", "g1", 2)], "cell_id string, gene_id string, cnt int")
-    cells = spark.createDataFrame([("a", 2), ("b", 1), ("c", 0)], "cell_id string, cell_idx long")
-    write_wide_matrix(counts, cells, ["g1", "g2"], os.path.join(scratch, "wide"))
+def lines_of(folder):
+    """All lines of a text output, part files in name order."""
     lines = []
-    for part in sorted(glob.glob(os.path.join(scratch, "wide", "rows", "part-*"))):
+    for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
         with open(part) as text:
             lines += text.read().splitlines()
-    assert lines == ["c\t0.0\t3.0", "b\t0.0\t0.0", "a\t1.0\t0.0", "x\t2.0\t0.0"]
+    return lines
+
+
+def test_wide_text_keeps_row_order_and_empty_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(writers, "DENSE_VALUES", 4)
+    counts = spark.createDataFrame([("c", "g.2", 3), ("a", "G-1", 1), ("x", "G-1", 2)], "cell_id string, gene_id string, cnt int")
+    cells = spark.createDataFrame([("a", 2), ("b", 1), ("c", 0)], "cell_id string, position long")
+    columns = spark.createDataFrame([("G-1", 0), ("g.2", 1)], "gene_id string, place long")
+    dense = writers.dense_rows(counts, cells.repartition(3), columns)
+    writers.write_wide_text(dense, ["G-1", "g.2"], f"{scratch}/wide")
+    assert lines_of(f"{scratch}/wide") == ["\tG-1\tg.2", "c\t0.0\t3.0", "b\t0.0\t0.0", "a\t1.0\t0.0"]
+    names, rows = read_wide_text(spark, f"{scratch}/wide")
+    assert names == ["G-1", "g.2"]
+    assert {r.row_id: r["values"] for r in rows.collect()} == {"a": [1.0, 0.0], "b": [0.0, 0.0], "c": [0.0, 3.0]}
+
+
+def test_interrupted_steps_are_not_taken_for_complete(spark, scratch):
+    folder, calls = f"{scratch}/step", []
+
+    def write(value, fail=False):
+        def run():
+            calls.append(value)
+            for name in ("first", "second"):
+                spark.range(value).write.mode("overwrite").parquet(f"{folder}/{name}")
+                if fail:
+                    raise RuntimeError("lost")
+        return run
+
+    assert writers.run_step(spark, folder, {"n": 1}, write(1))
+    assert not writers.run_step(spark, folder, {"n": 1}, write(2))
+    with pytest.raises(ValueError, match=r"other options \(n\)"):
+        writers.run_step(spark, folder, {"n": 2}, write(2))
+    with pytest.raises(RuntimeError):
+        writers.run_step(spark, folder, {"n": 2}, write(3, fail=True), overwrite=True)
+    # both outputs have their marker now, but from two different runs
+    assert writers.all_outputs_exist(spark, [f"{folder}/first", f"{folder}/second"])
+    assert writers.run_step(spark, folder, {"n": 2}, write(4))
+    assert calls == [1, 3, 4] and spark.read.parquet(f"{folder}/second").count() == 4
+
+
+def test_files_digest_follows_the_files(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/table")
+    before = writers.files_digest(spark, [f"{scratch}/table"])
+    assert writers.files_digest(spark, [f"{scratch}/table"]) == before
+    spark.range(3).write.mode("overwrite").parquet(f"{scratch}/table")
+    assert writers.files_digest(spark, [f"{scratch}/table"]) != before
 
 
 def test_regulon_csv_with_three_header_lines(spark, scratch):

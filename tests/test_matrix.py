@@ -42,10 +42,7 @@ def test_common_genes_without_rankings_keeps_all(spark):
     assert sorted(r[0] for r in M.common_db_genes(genes, rankings).collect()) == ["a", "b"]
 
 
-def test_same_gene_universe(spark, sf001):
-    sel = spark.createDataFrame([("x",)], "cell_id string")
-    row = Q.same_gene_universe_check(spark, sf001, sel).first()
-    assert row["same"] and row["n_only_subset"] == 0 and row["n_only_full"] == 0
+def test_gene_lists_are_compared_as_sets(spark):
     a = spark.createDataFrame([("a",), ("b",)], "gene_id string")
     b = spark.createDataFrame([("b",), ("c",), ("d",)], "gene_id string")
     r = M.gene_universe_diff(a, b).first()
