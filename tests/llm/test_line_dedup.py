@@ -1,6 +1,9 @@
 import re
 from difflib import SequenceMatcher
 
+import duckdb
+import pandas as pd
+
 from regnet.llm import line_dedup as ld
 from regnet.llm import queries
 
@@ -63,3 +66,37 @@ def test_no_exact_repeats_remain_in_documents(spark, sf001):
     for gone in there - set(lines):
         match = SequenceMatcher(None, b=gone.split())
         assert any(0.9 * len(gone) <= len(line) <= len(gone) / 0.9 and _alike(match, line) for line in there - {gone})
+
+
+def test_most_nearly_equal_lines_are_found(spark, sf001):
+    """Of all pairs of different lines with at least 90% edit similarity, few keep both lines."""
+    docs = queries.table(spark, sf001, "documents")
+
+    def lines(df):
+        found = df.select(queries.F.explode(queries.F.split("text", "\n")).alias("line"))
+        return {r.line for r in found.select(ld.normalised(queries.F.col("line")).alias("line")).distinct().collect()
+                if 12 <= len(r.line) < 200}
+
+    before, after = lines(docs), lines(queries.documents_without_repeated_lines(spark, sf001))
+    letters = "etaoinsrlhdcum"
+    table = pd.DataFrame({"line": sorted(before)})
+    for letter in letters:
+        table[letter] = table["line"].str.count(letter)
+    con = duckdb.connect()
+    con.register("lines", table)
+    # the letters of two lines differ by at most two for each edit
+    con.execute(f"""CREATE TABLE near AS SELECT a.line AS x, b.line AS y FROM lines a JOIN lines b
+                    ON a.line < b.line AND 10 * abs(len(a.line) - len(b.line)) <= greatest(len(a.line), len(b.line))
+                    AND {" + ".join(f"abs(a.{c} - b.{c})" for c in letters)} <= greatest(len(a.line), len(b.line)) // 5""")
+    pairs = con.sql("FROM near WHERE levenshtein(x, y) <= greatest(len(x), len(y)) // 10").fetchall()
+    missed = [pair for pair in pairs if after.issuperset(pair)]
+    assert len(pairs) > 50 and len(missed) <= 0.1 * len(pairs)
+
+
+def test_short_and_unspaced_lines(spark):
+    # made up for this test
+    rows = [(1, "All rights reserved\n}\nContents"), (2, "}\nall rights reserved!\nContents\nmore text here"),
+            (3, "这一行没有空格但是很长很长很长"), (4, "a b\n这一行没有空格但是很长很长很长。")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in ld.without_repeated_lines(table).collect()} == {
+        1: rows[0][1], 2: "}\nContents\nmore text here", 3: rows[2][1], 4: "a b"}
