@@ -13,8 +13,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 MODULE_KEY = ["tf", "rule", "direction"]
@@ -131,27 +134,34 @@ def leading_edges(hits: DataFrame, background: DataFrame, motifs: DataFrame) ->
     Both curves are constant between the ranks where the background steps, and every
     hit of the motif is such a rank, so only those ranks (and rank 0) are evaluated. A
     motif whose best rank precedes its first hit has no leading-edge genes.
+
+    A task holds the background of one module, which has at most one value per rank, and the
+    module's hits in its enriched motifs; each motif is read off against the same array.
     """
     key = MODULE_KEY + ["db"]
-    own = hits.join(motifs.select(*key, "motif_id"), key + ["motif_id"], "left_semi")
-    # Rank 0 is a candidate too: where no curve steps at 0, both curves are 0 there.
-    at_zero = background.filter(F.col("rnk") == 0).select(*key)
-    zero = (background.select(*key).distinct().join(at_zero, key, "left_anti")
-            .select(*key, F.lit(0).cast(background.schema["rnk"].dataType).alias("rnk"),
-                    F.lit(0.0).alias("avg2std")))
-    probes = motifs.select(*key, "motif_id").join(background.unionByName(zero), key).select(
-        *key, "motif_id", "rnk", "avg2std", F.lit(1).alias("probe"), F.lit(0).alias("hit"))
-    marks = own.select(*key, "motif_id", "rnk", F.lit(None).cast("double").alias("avg2std"),
-                       F.lit(0).alias("probe"), F.lit(1).alias("hit"))
-    upto = (Window.partitionBy(*key, "motif_id").orderBy("rnk", "probe")
-            .rowsBetween(Window.unboundedPreceding, 0))
-    curve = probes.unionByName(marks).withColumn("rcc", F.sum("hit").over(upto)) \
-        .filter(F.col("probe") == 1)
-    best = curve.groupBy(*key, "motif_id").agg(
-        F.min(F.struct((F.col("avg2std") - F.col("rcc")).alias("neg_gap"),
-                       F.col("rnk").alias("rnk"))).alias("b"))
-    at_max = best.select(*key, "motif_id", F.col("b.rnk").alias("rank_at_max"))
-    return own.join(at_max, key + ["motif_id"]).filter(F.col("rnk") <= F.col("rank_at_max"))
+    own = hits.join(motifs.select(*key, "motif_id"), key + ["motif_id"], "left_semi") \
+        .select(*key, "motif_id", "gene_id", "rnk")
+    result = T.StructType(own.schema.fields + [T.StructField("rank_at_max", own.schema["rnk"].dataType)])
+
+    def up_to_best_rank(found: pd.DataFrame, curve: pd.DataFrame) -> pd.DataFrame:
+        if found.empty:
+            return pd.DataFrame(columns=result.names)
+        curve = curve.sort_values("rnk")
+        ranks, expected = curve["rnk"].to_numpy(), curve["avg2std"].to_numpy()
+        if not len(ranks) or ranks[0] > 0:      # where no curve steps at 0, both curves are 0 there
+            ranks, expected = np.append(0, ranks), np.append(0.0, expected)
+
+        def best_rank(rnk: pd.Series) -> int:
+            recovered = np.searchsorted(np.sort(rnk.to_numpy()), ranks, side="right")
+            return ranks[np.argmax(recovered - expected)]
+
+        best = found.groupby("motif_id")["rnk"].transform(best_rank)
+        return found.assign(rank_at_max=best)[found["rnk"] <= best]
+
+    # Both sides come from the same hits; new columns tell them apart.
+    curves = background.toDF(*background.columns)
+    return own.toDF(*own.columns).groupBy(*key).cogroup(curves.groupBy(*key)) \
+        .applyInPandas(up_to_best_rank, result)
 
 
 def _python_list_text(pairs: Column) -> Column:
