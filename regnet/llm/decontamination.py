@@ -83,13 +83,20 @@ class PassageFinder:
         """``(item_id, errors, first word, last word)`` of the best copy of each item."""
         words = tokens(text)
         starts: dict[int, set[int]] = defaultdict(set)
+        exact: dict[int, int] = {}      # items without an error budget are found whole
         at = seen = 0
         joined = f" {' '.join(words)} "
         for end, found in self.automaton.iter(joined):
             at += joined.count(" ", seen, end)     # words completed before this position
             seen = end
             for number, offset, length in found:
-                starts[number].add(at - length - offset)
+                if self.errors[number]:
+                    starts[number].add(at - length - offset)
+                else:
+                    exact.setdefault(number, at - length)
+        for number, begin in exact.items():
+            item_id, item = self.items[number]
+            yield item_id, 0, begin, begin + len(item) - 1
         for number, begins in starts.items():
             item_id, item = self.items[number]
             budget = self.errors[number]
@@ -108,20 +115,20 @@ class PassageFinder:
                 yield (item_id, *best)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, words_per_error: int = 8,
-               min_words: int = 8) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, words_per_error: int = 8) -> DataFrame:
     """Benchmark items found in documents: one row per row of ``docs(doc_id, text)`` and item
     of ``benchmark(item_id, text)`` that it holds.
 
     ``errors`` is the number of inserted, deleted or changed words, at most one per
     ``words_per_error`` words of the item; case and punctuation don't count. ``text_key`` is
-    the hash of the document's text. Null and empty texts hold nothing. Items under
-    ``min_words`` words could be ordinary phrases and are not searched. Repeated items are
-    searched once each, repeated documents reported each. Other columns are ignored.
+    the hash of the document's text. Items too short for an error are found where a document has
+    exactly their words. Null and empty texts hold nothing, and items without words are in no
+    document. Repeated items are searched once each, repeated documents reported each; items
+    without an id are reported without one. Other columns are ignored.
 
     The benchmark is read in blocks of bounded size, each searched in all documents.
     """
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL AND item_id IS NOT NULL").distinct()
+    items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_CHARS))
     slim = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
@@ -129,7 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words_per_error: int = 8,
     for block in range(blocks):
         part = [(row.item_id, tokens(row.text)) for row in items.where(
             F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
-        found = _search(slim, [item for item in part if len(item[1]) >= min_words], words_per_error)
+        found = _search(slim, [item for item in part if item[1]], words_per_error)
         result = found if result is None else result.union(found)
     return result
 
@@ -144,13 +151,13 @@ def _search(docs: DataFrame, items: list, words_per_error: int) -> DataFrame:
                 batch["doc_id"].astype("Int64"), batch["text_key"], batch["text"])
                 for leak in (finder.find(text) if finder else ())]
             frame = pd.DataFrame(rows, columns=[f.split()[0] for f in LEAKS.split(", ")])
-            yield frame.astype({"doc_id": "Int64"})
+            yield frame.astype({"doc_id": "Int64", "item_id": "Int64"})
 
     return docs.mapInPandas(search, LEAKS)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, words_per_error: int = 8) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    leaks = find_leaks(docs, benchmark, **options).select("doc_id", "text_key").distinct()
+    leaks = find_leaks(docs, benchmark, words_per_error).select("doc_id", "text_key").distinct()
     same = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_key"])
     return docs.join(leaks, same, "left_anti")

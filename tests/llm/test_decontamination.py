@@ -57,11 +57,20 @@ def test_odd_rows(spark):
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, "the"), (3, None), (4, ""), (None, "x " * 20)],
                                       "item_id long, text string")
     found = [(r.doc_id, r.item_id, r.errors) for r in dc.find_leaks(docs, benchmark).collect()]
-    assert sorted(found, key=str) == sorted([(3, 1, 0), (3, 1, 0), (5, 1, 0), (None, 1, 0)], key=str)
+    assert sorted(found, key=str) == sorted([(3, 1, 0), (3, 1, 0), (5, 1, 0), (None, 1, 0), (4, 2, 0), (5, None, 0)], key=str)
     assert dc.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert dc.without_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "Then: what is the capital of Peru? Lima."), (2, "What was the capital of Peru?"),
+                                  (3, "whatever is the capital of Perugia")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "What is the capital of Peru?")], "item_id long, text string")
+    found = dc.find_leaks(docs, benchmark).select("doc_id", "item_id", "errors", "first_word", "last_word").collect()
+    assert [tuple(r) for r in found] == [(1, 7, 0, 1, 6)]
+    assert sorted(r.doc_id for r in dc.without_leaks(docs, benchmark).collect()) == [2, 3]
+
+
 def test_whole_items_in_documents(spark, sf001):
     docs = {r.doc_id: " ".join(dc.tokens(r.text)) for r in queries.table(spark, sf001, "documents").collect()}
     items = {r.item_id: " ".join(dc.tokens(r.text)) for r in queries.table(spark, sf001, "benchmark").collect()}
