@@ -1,8 +1,9 @@
 """The main text of web pages, found by scoring their element tree.
 
 Paragraphs give points for their length and commas to the elements around them; an element
-full of links loses them again. The element with most points holds the article, and siblings
-with a fair share of points belong to it.
+full of links loses them again. The element with most points is in the article. Where pages don't
+mark the article, it reaches as far up as there are more paragraphs with points, so that all its
+sections belong to it.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
     r"masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|"
     r"respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Such words also name parts of articles ("related-work", "social history"). Under these names only
+# links and short notes are beside the article.
+OPEN_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:related|share|sharing|social)(?:$|[\s_-])", re.I)
+NOTE_CHARS = 80
 # Names of the readers' part, which can be longer than the article itself.
 DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond)(?:$|\s)", re.I)
 PARAGRAPHS = frozenset("p pre td li blockquote dd".split())
@@ -40,13 +46,13 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 class Element:
     __slots__ = ("tag", "parent", "names", "children", "points", "text_chars", "link_chars", "commas",
-                 "prose", "left_out")
+                 "prose", "linked", "left_out")
 
     def __init__(self, tag: str, parent: Element | None, names: str = ""):
         self.tag, self.parent, self.names = tag, parent, names
         self.children: list[Element | str] = []
         self.points = 0.0
-        self.text_chars = self.link_chars = self.commas = self.prose = 0
+        self.text_chars = self.link_chars = self.commas = self.prose = self.linked = 0
         self.left_out = False
 
     def link_density(self) -> float:
@@ -119,16 +125,20 @@ def _without_parts_beside(elements: list[Element]) -> list[Element]:
 
     Layout elements around the article have such words in their names too ("has-sidebar",
     "comments-open"). So an element stays when the page's longest main or article element is
-    in it, or most of the page's text outside links and discussions.
+    in it, or most of the page's text outside links and discussions. So do parts of prose whose
+    only such words are ``OPEN_NAMES``.
     """
     beside = {element for element in elements if element.names and BESIDE.search(element.names)}
     articles = [element for element in elements if element.tag in ("main", "article") and element not in beside]
     for element in reversed(elements):      # children come after their parents
         element.prose += sum(len(child.strip()) for child in element.children if isinstance(child, str))
         if element.tag == "a":
-            element.prose = 0
+            element.linked, element.prose = element.prose, 0
         if element.parent is not None and not DISCUSSION.search(element.names):
             element.parent.prose += element.prose
+            element.parent.linked += element.linked
+    beside -= {element for element in beside if element.prose >= max(NOTE_CHARS, 3 * element.linked)
+               and not BESIDE.search(OPEN_NAMES.sub(" ", element.names))}
     around = max(articles, key=lambda element: element.prose, default=None)
     while around is not None:
         beside.discard(around)
@@ -164,23 +174,43 @@ def _measure(elements: list[Element]) -> None:
                 above, share = above.parent, share / 2
 
 
-def _article(elements: list[Element]) -> list[Element]:
-    """The best container with the siblings that belong to it."""
+def _article(elements: list[Element]) -> list[Element | str]:
+    """The parts of the page that make up the article.
+
+    That is the article element around the best container, with the siblings that belong to it.
+    Without one it is the smallest element that holds the best container and every other
+    paragraph with points, less its lists of links.
+    """
     best = max(elements, key=Element.score)
     if best.score() <= 0:
         return [elements[0]]        # no paragraphs: all that is not beside an article
     above = best
     while above is not None and above.tag != "article":
         above = above.parent
-    best = above or best
-    if best.parent is None:
-        return [best]
-    fair = best.score() * 0.2
-    return [child for child in best.parent.children if isinstance(child, Element) and (
-        child is best or child.score() >= fair or (child.text_chars and child.link_density() < 0.25 and (
+    if above is None:
+        scoring = {element for element in elements if element.tag in PARAGRAPHS and element.text_chars
+                   and element.link_density() < 0.5}
+        return [child for child in _around(elements, scoring).children if isinstance(child, str)
+                or child.tag in INLINE or child.tag in HEADINGS or child.link_density() < 0.5]
+    if above.parent is None:
+        return [above]
+    fair = above.score() * 0.2
+    return [child for child in above.parent.children if isinstance(child, Element) and (
+        child is above or child.score() >= fair or (child.text_chars and child.link_density() < 0.25 and (
             child.tag in PARAGRAPHS or child.tag in HEADINGS)))]
 
 
+def _around(elements: list[Element], wanted: set[Element]) -> Element:
+    """The smallest element with all of ``wanted`` below it."""
+    held = dict.fromkeys(elements, 0)
+    for element in reversed(elements):      # children come after their parents
+        if held[element] == len(wanted):
+            return element
+        if element.parent is not None:
+            held[element.parent] += held[element] + (element in wanted)
+    return elements[0]
+
+
 def main_text(html: str | None) -> str:
     """Text of the article: blocks in page order, one space between words and blocks."""
     builder = TreeBuilder()

@@ -33,6 +33,14 @@ def page(body):
     (page(f"<article><ul><li class=share>Share<li>one</ul><p class=promo>Buy<p>{PROSE}</p>"
           f"<table><tr><td class=ads>Ad<td>x</table><div><aside>More</div><p>{PROSE}</p></article>"),
      f"one {PROSE} x {PROSE}"),
+    # No article element: short last sections, and closing text in a part of its own.
+    (page(f"<ul><li><a href=/>Home</a><li><a href=/>News</a></ul><div><section><h2>One</h2><p>{PROSE}</p><p>{PROSE}</p></section>"
+          "<section><h2>Two</h2><p>Short end.</p></section></div><div><p>Thanks to all.</p></div>"),
+     f"One {PROSE} {PROSE} Two Short end. Thanks to all."),
+    # Sections of an article with names that other pages give to parts beside it.
+    (page(f"<article><p>{PROSE}</p><section class='related-work'><h2>Others</h2><p>{PROSE}</p></section><div class=social><p>{PROSE}"
+          f"</p></div><div class=related><a href=/>{PROSE}</a></div><div class='share-buttons'>Share this</div></article>"),
+     f"{PROSE} Others {PROSE} {PROSE}"),
     ("<div>" * 5000 + PROSE + "</div>" * 5000, PROSE),
 ])
 def test_main_text(html, text):
