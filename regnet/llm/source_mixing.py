@@ -16,6 +16,7 @@ from regnet.llm.columns import n_words, positions
 from regnet.llm.staging import staged
 
 ROWS_PER_SLICE = 5_000
+STEPS = 4_096
 
 
 def target_sizes(sizes: DataFrame, budget: float, repeats: int) -> DataFrame:
@@ -88,45 +89,58 @@ def mix_sources(docs: DataFrame, weights: list[float], budget: float = 1.5, repe
         .otherwise(F.array(F.lit(1.0)))
     timed = staged(served.select("doc_id", "text_key", "source", "size", "source_size", "target",
                                  "draw", finishes.alias("finishes")), "finish-times")
-    time, drawn = _end_of_mix(timed, targets, slices)
+    time, drawn = _end_of_mix(timed, targets)
     return timed.withColumn("finishes", F.filter("finishes", lambda t: (t < time) | (
         (t == time) & (F.col("draw") <= drawn)))).drop("draw")
 
 
-def _end_of_mix(timed: DataFrame, targets: DataFrame, slices: int) -> tuple[Column, Column]:
+def _end_of_mix(timed: DataFrame, targets: DataFrame) -> tuple[Column, Column]:
     """Finish time and draw of the last document within the budget.
 
-    Words flow evenly in virtual time, so equal steps of it hold about equally many. Sums per
-    step find the one in which the budget runs out, and only its documents are sorted.
+    The span of time in which the budget runs out is cut into ``STEPS`` parts, whose sums tell
+    the part to go on with, until it holds few enough documents to sort. Documents without words
+    don't change the sums, and those with words have different times within a source.
     """
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
-    passes = timed.select("size", "draw", F.explode("finishes").alias("time")) \
-        .withColumn("step", F.floor(F.col("time") * slices * 4))
-    order = Window.partitionBy(F.lit(0)).orderBy("step")
-    full = passes.groupBy("step").agg(F.sum("size").alias("words")) \
-        .withColumn("total", F.sum("words").over(order)).where(F.col("total") > budget) \
-        .orderBy("step").first()
-    if full is None:
+    passes = timed.where("size > 0").select("size", "draw", F.explode("finishes").alias("time"))
+    low, high, n, words = passes.agg(F.min("time"), F.max("time"), F.count("*"), F.sum("size")).first()
+    if not n or words <= budget:
         return F.lit(float("inf")), F.lit(0)
-    room = budget - (full["total"] - full["words"])
-    order = Window.partitionBy("step").orderBy("time", "draw").rowsBetween(Window.unboundedPreceding, 0)
-    last = passes.where(F.col("step") == full["step"]).withColumn("total", F.sum("size").over(order)) \
-        .where(F.col("total") <= room).orderBy(F.desc("time"), F.desc("draw")).first()
-    if last is None:    # the first document of the step is already too long
-        return F.lit(full["step"] / (slices * 4)), F.lit(-(1 << 63))
+    before = 0      # words of the mix ahead of the span
+    while n > ROWS_PER_SLICE and low < high:
+        step = F.least(F.floor((F.col("time") - low) / (high - low) * STEPS), F.lit(STEPS - 1))
+        parts = passes.where(F.col("time").between(low, high)).groupBy(step.alias("step")).agg(
+            F.sum("size").alias("words"), F.count("*").alias("n"),
+            F.min("time").alias("low"), F.max("time").alias("high")).orderBy("step").collect()
+        for part in parts:
+            if before + part["words"] > budget:
+                break
+            before += part["words"]
+        low, high, n = part["low"], part["high"], part["n"]
+    order = Window.partitionBy(F.lit(0)).orderBy("time", "draw").rowsBetween(Window.unboundedPreceding, 0)
+    last = passes.where(F.col("time").between(low, high)).withColumn("total", F.sum("size").over(order)) \
+        .where(F.col("total") <= budget - before).orderBy(F.desc("time"), F.desc("draw")).first()
+    if last is None:    # the first document of the span is already too long
+        return F.lit(low), F.lit(-(1 << 63))
     return F.lit(last["time"]), F.lit(last["draw"])
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], **options) -> DataFrame:
     """The mix itself: every column of ``docs``, one row per pass through a taken document,
-    sorted by virtual finish time across the cluster."""
+    sorted by virtual finish time across the cluster.
+
+    Null and blank texts are in the mix once if their turn comes within the budget. Documents
+    with equal times are in the order of a hash of their ids. Repeated rows are each taken as
+    often as their turn comes.
+    """
     plan = mix_sources(docs, weights, **options)
-    # Repeated rows share id and text: their passes are numbered and taken one by one.
-    passes = plan.select("doc_id", "text_key", F.explode("finishes").alias("finish"))
-    taken = passes.groupBy("doc_id", "text_key").agg(F.collect_list("finish").alias("finishes"))
-    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"),
-                        F.xxhash64("text").alias("row_key")) \
-        .groupBy("row_id", "row_key").agg(F.first("row").alias("row"))
-    same = keyed["row_id"].eqNullSafe(taken["doc_id"]) & (keyed["row_key"] == taken["text_key"])
-    return keyed.join(taken, same).select("row", F.explode("finishes").alias("finish")) \
+    # Rows that agree in id, source and text share one key. Their passes are put on one of them.
+    key = F.struct("doc_id", "source", "text_key").alias("key")
+    taken = plan.select(key, F.explode("finishes").alias("finish")) \
+        .groupBy("key").agg(F.collect_list("finish").alias("finishes"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct(
+        docs["doc_id"], docs["source"], F.xxhash64(docs["text"]).alias("text_key")).alias("key"))
+    # Grouping and join use the same key, so whole documents travel once before the sort.
+    return rows.groupBy("key").agg(F.first("row").alias("row")).join(taken, "key") \
+        .select("row", F.explode("finishes").alias("finish")) \
         .orderBy("finish", F.xxhash64("row.doc_id")).select("row.*")

@@ -72,3 +72,18 @@ def test_mix_holds_all_columns_in_proportion_from_the_start(spark):
     again = sm.mixed_documents(table.where("doc_id < 3"), [1.0], budget=2.0).collect()
     assert sorted(r.doc_id for r in again) == [0, 0, 1, 1, 2, 2]
     assert sm.mixed_documents(table.limit(0), [1.0]).count() == 0
+
+
+def test_rows_that_differ_in_their_source_only(spark):
+    rows = [(1, "a", "x y z"), (1, "b", "x y z"), (1, None, "x y z"), (None, "a", "x"), (None, None, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mix = sm.mixed_documents(table, [1.0], budget=2.0).collect()
+    assert Counter(map(tuple, mix)) == Counter(rows * 2)
+
+
+def test_end_of_mix_in_large_tables(spark, monkeypatch):
+    # Small steps make the search for the end go through several spans.
+    monkeypatch.setattr(sm, "ROWS_PER_SLICE", 20)
+    monkeypatch.setattr(sm, "STEPS", 4)
+    rows = [(i, "abc"[i % 3], "w " * (i % 7)) for i in range(3000)]
+    check(spark, spark.createDataFrame(rows, "doc_id long, source string, text string"))
