@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from regnet.sinks.writers import default_run_dir
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folders of the tables staged within the innermost ``settled`` step.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -18,6 +23,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = default_run_dir(spark, name)
+    if _written.get() is not None:
+        _written.get().append(path)
     before = spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
@@ -25,3 +32,23 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(step: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Stage what ``step`` returns, then delete the tables that were staged on the way to it."""
+    spark = SparkSession.active()
+    outer = _written.get()
+    made: list[str] = []
+    _written.set(made)
+    try:
+        result = staged(step(), name)
+    finally:
+        _written.set(outer)
+    *passing, kept = made
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    for path in passing:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(conf).delete(target, True)
+    if outer is not None:
+        outer.append(kept)
+    return result
