@@ -8,13 +8,17 @@ payload and a short revisit record for every other capture of it.
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regnet.llm.staging import staged
+
 RECORD_END = "\r\n\r\n"
 CAPTURE = "urn:capture:"
 FILE_BYTES = 16_000_000
@@ -79,38 +83,58 @@ def parse_archive(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The records of all archives at ``path``, with the file and offset of each.
 
-    ``payload`` is null without ``payloads`` and for revisit records. A task holds one
-    archive file at a time.
+    ``payload`` is null without ``payloads`` and for revisit records. Length and digest of every
+    stored payload are computed anew; a record whose headers say otherwise is an error. A task
+    holds one archive file at a time.
     """
+    none = F.array().cast("array<string>")
+    return _records(_files(spark, path).select("path", "content", none.alias("at"), none.alias("refers_to")), payloads)
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+
+
+def _records(files: DataFrame, payloads: bool) -> DataFrame:
+    """The records of ``files(path, content, at, refers_to)``. Those at the offsets ``at`` become
+    revisits of the captures ``refers_to``."""
     def capture(value: str | None) -> int | None:
         return int(value.strip("<>").removeprefix(CAPTURE)) if value else None
 
-    def rows(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def record(headers: dict[str, str], block: bytes) -> tuple:
+        digest, size = headers["warc-payload-digest"].removeprefix("sha1:"), int(headers["warc-payload-length"])
+        payload = None
+        if headers["warc-type"] != "revisit":
+            payload = block[block.index(b"\r\n\r\n") + 4:]
+            if len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+                raise ValueError(f"payload of {headers['warc-record-id']} differs from its headers")
+        return (capture(headers.get("warc-record-id")), headers["warc-type"], headers.get("warc-target-uri"),
+                headers["warc-date"], digest, size, capture(headers.get("warc-refers-to")),
+                payload.decode("utf-8") if payloads and payload is not None else None)
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [field.split()[0] for field in RECORDS.split(", ")]
 
         def frame(found: list) -> pd.DataFrame:
             return pd.DataFrame(found, columns=columns).astype({"capture_id": "Int64", "refers_to": "Int64"})
 
-        for batch in files:
-            for name, content in zip(batch["path"], batch["content"]):
+        for batch in batches:
+            for name, content, places, targets in batch.itertuples(index=False):
+                revisits = dict(zip(places, targets))
                 found, size = [], 0
                 for at, headers, block in parse_archive(gzip.decompress(content)):
-                    payload = None
-                    if payloads and headers["warc-type"] != "revisit":
-                        payload = block[block.index(b"\r\n\r\n") + 4:].decode("utf-8")
-                        size += len(payload)
-                    found.append((
-                        name, at, capture(headers.get("warc-record-id")), headers["warc-type"],
-                        headers.get("warc-target-uri"), headers["warc-date"],
-                        headers["warc-payload-digest"].removeprefix("sha1:"),
-                        int(headers["warc-payload-length"]), capture(headers.get("warc-refers-to")), payload))
+                    row = record(headers, block)
+                    if str(at) in revisits:
+                        target = revisits[str(at)]
+                        row = (row[0], "revisit", *row[2:6], None if target is None else int(target), None)
+                    found.append((name, at, *row))
+                    size += len(row[-1] or "")
                     if size > BATCH_BYTES or len(found) >= 10_000:
                         yield frame(found)
                         found, size = [], 0
                 yield frame(found)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return files.select("path", "content").mapInPandas(rows, RECORDS)
+    return files.mapInPandas(rows, RECORDS)
 
 
 def archive_pages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
@@ -137,17 +161,20 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_byte
     records in the source take part: they are pointed at the response that is kept. Where an
     id is repeated, its first record in file order is the response.
     """
-    place = F.struct("file", "at")
-    headers = read_archives(spark, source, payloads=False)
+    headers = staged(read_archives(spark, source, payloads=False).select(
+        "file", "at", "capture_id", "type", "payload_digest", "payload_bytes"), "headers")
     stored = headers.where((F.col("type") != "revisit") & (F.col("payload_bytes") >= min_bytes))
     originals = stored.groupBy("payload_digest", "payload_bytes").agg(F.max(F.struct(
         "capture_id", (-F.col("at")).alias("at"), "file")).alias("original"))
-    records = read_archives(spark, source)
-    joined = records.join(originals, ["payload_digest", "payload_bytes"], "left")
-    kept = F.col("original").isNull() | (place == F.struct("original.file", (-F.col("original.at")).alias("at")))
-    resolved = joined.select(
-        "capture_id", F.when(kept, F.col("type")).otherwise("revisit").alias("type"), "uri", "date",
-        "payload_digest", "payload_bytes",
-        F.when(kept, F.col("refers_to")).otherwise(F.col("original.capture_id")).alias("refers_to"),
-        F.when(kept, F.col("payload")).alias("payload"))
-    write_archives(resolved, target)
+    place = F.struct("file", "at")
+    repeated = headers.join(originals, ["payload_digest", "payload_bytes"]) \
+        .where(place != F.struct("original.file", (-F.col("original.at")).alias("at")))
+    # One short row per archive says which of its records become revisits, so payloads meet that
+    # row and never each other. Spark knows the size of this written table when it plans the join.
+    revisits = staged(repeated.groupBy(F.col("file").alias("path")).agg(F.collect_list(F.struct(
+        F.col("at").cast("string").alias("at"),
+        F.col("original.capture_id").cast("string").alias("refers_to"))).alias("r")), "revisits")
+    none = F.array().cast("array<string>")
+    files = _files(spark, source).join(revisits, "path", "left").select(
+        "path", "content", F.coalesce("r.at", none).alias("at"), F.coalesce("r.refers_to", none).alias("refers_to"))
+    write_archives(_records(files, payloads=True), target)

@@ -1,6 +1,8 @@
 import base64
 import hashlib
 
+import pytest
+
 from regnet.llm import queries
 from regnet.llm import web_archives as wa
 
@@ -50,6 +52,15 @@ def test_revisits_in_the_source_are_pointed_at_the_kept_response(spark, scratch)
         (1, "revisit", 7), (2, "revisit", 7), (7, "response", 0)]
 
 
+def test_changed_payloads_are_an_error(spark, scratch):
+    table = spark.createDataFrame([(1, "u", "abc")], "page_id long, url string, html string")
+    wa.archive_pages(table, f"{scratch}/a")
+    damaged = wa.read_archives(spark, f"{scratch}/a").withColumn("payload", queries.F.lit("abd"))
+    wa.write_archives(damaged, f"{scratch}/b")
+    with pytest.raises(Exception, match="differs from its headers"):
+        wa.read_archives(spark, f"{scratch}/b", payloads=False).collect()
+
+
 def test_pages_table_and_empty_table(spark, sf001, scratch):
     pages = {r.page_id: r.html for r in queries.table(spark, sf001, "pages").collect()}
     rows = queries.deduplicated_archive_records(spark, sf001).collect()
