@@ -16,12 +16,25 @@ from regnet.llm.columns import SPACES, WORD, let, positions, words
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
+# Frequent function words of languages in Latin script: English, German, French, Spanish, Italian,
+# Portuguese, Dutch, Swedish, Danish, Polish, Czech, Romanian, Turkish, Finnish, Hungarian, Indonesian.
+STOP_WORDS = sorted(set((
     "the of and to in is that for it with as was on be by this are from or an at not have "
     "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine auch es "
     "le la les de des et du en un une que est pour qui dans par sur pas au plus avec "
-    "el los las y del se por con no su para al lo como más o pero sus").split()
+    "el los las y del se por con no su para al lo como más o pero sus "
+    "il di che non per sono della nel gli con una alla anche dei "
+    "os um uma não com dos das ao pelo mais como mas foi "
+    "het een van dat niet zijn voor met op aan ook maar wordt "
+    "och att det som på är av för inte till har ett om "
+    "og at af til ikke der han var jeg fra "
+    "się nie na jest że do jak ale przez oraz dla "
+    "je že na se ve který jako byl ale podle "
+    "și să nu care este din pentru sau mai cu "
+    "ve bir bu için ile olarak daha çok gibi değil "
+    "ja on ei että oli hän mutta kun myös ovat "
+    "az és hogy nem egy van volt meg csak mint "
+    "yang dan di dengan untuk ini itu dari pada tidak").split()))
 
 
 @dataclass(frozen=True)
@@ -35,7 +48,7 @@ class Rule:
 
 
 # Common values for web text: word length and symbol share as for book-like prose, at least
-# a trace of function words, few repeated lines, and not mostly capitals.
+# a trace of function words in Latin script, few repeated lines, and not mostly capitals.
 RULES = (
     Rule("word_length", 2, 15),
     Rule("symbol_ratio", at_most=0.10),
@@ -90,7 +103,8 @@ def measures(text: Column) -> Column:
         (letters - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.struct(F.size(x).alias("all"), (
             F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("repeated"))).alias("lines"),
-        F.length(F.regexp_replace(text, r"\P{Lu}+", "")).alias("n_upper"))
+        F.length(F.regexp_replace(text, r"\P{Lu}+", "")).alias("n_upper"),
+        F.length(F.regexp_replace(text, r"\P{IsLatin}+", "")).alias("n_latin"))
 
 
 def verdict(m: Column, rules: tuple[Rule, ...] = RULES) -> Column:
@@ -98,7 +112,9 @@ def verdict(m: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     values = {
         "word_length": m["word_chars"] / m["w"]["n_words"],
         "symbol_ratio": m["n_symbols"] / m["word_chars"],
-        "stop_word_ratio": m["w"]["n_stop_words"] / m["w"]["n_words"],
+        # The lists say nothing about texts in other scripts.
+        "stop_word_ratio": F.when(2 * m["n_latin"] < m["word_chars"], 1.0).otherwise(
+            m["w"]["n_stop_words"] / m["w"]["n_words"]),
         "repeated_line_ratio": m["lines"]["repeated"] / m["lines"]["all"],
         "upper_case_ratio": m["n_upper"] / m["word_chars"],
     }

@@ -54,3 +54,20 @@ def test_filter_keeps_columns(spark):
     text = "The first of the lines is here and it has enough of the common words to pass as prose for a reader."
     rows = spark.createDataFrame([(1, text, "x"), (2, "too short", None)], "doc_id long, text string, m string")
     assert qr.good_documents(rows).collect() == [(1, text, "x")]
+
+
+def test_prose_of_many_languages_is_kept(spark):
+    texts = [
+        "Река течёт мимо старой мельницы, под мостом и дальше к морю, где лодки ждут прилива и ветра с берега.",
+        "Il fiume scorre accanto al vecchio mulino, sotto il ponte e verso il mare, dove le barche non partono che di notte.",
+        "Rzeka płynie obok starego młyna, pod mostem i dalej do morza, gdzie łodzie czekają na przypływ, ale nie na wiatr.",
+        "Joki virtaa vanhan myllyn ohi, sillan alta ja kohti merta, missä veneet odottavat vuorovettä, mutta ei tuulta.",
+        "Ο ποταμός περνά δίπλα από τον παλιό μύλο, κάτω από τη γέφυρα και φτάνει στη θάλασσα όπου περιμένουν οι βάρκες.",
+    ]
+    # Numbered words keep the sentences apart, so that nothing counts as repeated.
+    rows = [(i, " ".join(f"{text} {n}" if n % 2 else " ".join(reversed(text.split())) + f" {n}" for n in range(2)) + " " + " ".join(
+        text.split()[::2] + text.split()[1::2])) for i, text in enumerate(texts)]
+    noise = " ".join(f"xq{n}zk" for n in range(60))
+    judged = qr.judge_quality(spark.createDataFrame([*rows, (99, noise)], "doc_id long, text string")).collect()
+    assert all(r.n_words >= 50 for r in judged)
+    assert {r.doc_id for r in judged if r.kept} == set(range(len(texts)))
