@@ -93,6 +93,12 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract_main_text(table(spark, data_dir, "pages"))
 
 
+def page_url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """The verdict on each page's URL, by the rules and a classifier fitted on
+    ``labelled(url, blocked)``."""
+    return url_filters.judge_urls(table(spark, data_dir, "pages"), URL_RULES, url_filters.train(labelled))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document: counts of the basic kinds, a digest of their positions, and
     all spans."""
