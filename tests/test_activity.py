@@ -90,3 +90,29 @@ def test_specificity_is_one_for_activity_in_exactly_one_type(spark):
                                    "cell_id string, regulon string, auc double, cell_type string")
     got = {r.cell_type: r.specificity for r in A.specificity(scores, "cell_type").collect()}
     assert got == {"x": 1.0, "y": 0.0}
+
+
+def test_scores_come_from_one_row_per_cell(spark):
+    # made-up counts: 30 cells over 60 genes, some cells without any
+    rng = np.random.default_rng(3)
+    names = [f"g{i:02d}" for i in range(60)]
+    cells = [f"c{i}" for i in range(30)]
+    counts = {c: {names[g]: float(rng.integers(1, 5)) for g in rng.choice(60, rng.integers(1, 40), replace=False)}
+              for c in cells[:-2]}
+    sets = {f"r{i}": {names[g] for g in rng.choice(60, 12, replace=False)} for i in range(5)}
+    cutoff = 20
+    genes = spark.createDataFrame([(g,) for g in names], "gene_id string")
+    listed = spark.createDataFrame([(c,) for c in cells], "cell_id string")
+    entries = spark.createDataFrame([(c, g, v) for c, row in counts.items() for g, v in row.items()],
+                                    "cell_id string, gene_id string, cnt double")
+    signatures = spark.createDataFrame([(r, g) for r, s in sets.items() for g in s], "regulon string, target string")
+    ranks = A.top_ranks(entries, listed, genes, cutoff, packed=True)
+    assert ranks.count() == len(cells)
+    scores = A.aucell(ranks, A.signature_sets(signatures, genes), cutoff)
+    got = {(r.cell_id, r.regulon): r.auc for r in A.complete_matrix(listed, list(sets), scores).collect()}
+    want = {}
+    for c in cells:
+        order = sorted(names, key=lambda g: (-counts.get(c, {}).get(g, 0.0), g))[:cutoff]
+        for r, s in sets.items():
+            want[c, r] = sum(cutoff - i for i, g in enumerate(order) if g in s) / ((cutoff + 1) * len(s))
+    assert got == want
