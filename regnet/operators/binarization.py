@@ -68,10 +68,10 @@ def apply_overrides(thresholds: DataFrame, overrides: dict[str, float] | None) -
 def binarize(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
     """``active = 1`` when ``auc > threshold`` (strict), else 0; one row per input row.
 
-    Thresholds hold one row per regulon and are broadcast behind a size check; the
-    comparison is a map-only stage over the scores.
+    Thresholds hold one row per regulon and are broadcast, so the comparison is a map-only
+    stage over the scores.
     """
-    th = thresholds.select("regulon", "threshold")
+    th = F.broadcast(thresholds.select("regulon", "threshold"))
     return scores.join(th, "regulon", "left").select(
         "cell_id", "regulon", "auc", "threshold",
         F.coalesce((F.col("auc") > F.col("threshold")), F.lit(False)).cast("int").alias("active"))

@@ -10,7 +10,7 @@ from regnet.operators import activity as A
 from regnet.operators import binarization as B
 from regnet.operators import matrix as M
 from regnet.operators import regulons as R
-from regnet.session import ensure_checkpoint_dir
+from regnet.sinks.writers import default_run_dir, materialize
 from regnet.sources.tables import Tables
 
 
@@ -52,10 +52,9 @@ def activity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_cells_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from raw counts, thresholded per regulon by mean + 2 population sd. The
-    scores feed both the thresholds and the calls, so they are checkpointed once instead
+    scores feed both the thresholds and the calls, so they are written once instead
     of being computed from the counts twice."""
-    ensure_checkpoint_dir(spark)
-    matrix = activity_matrix(spark, data_dir).checkpoint(eager=True)
+    matrix = materialize(activity_matrix(spark, data_dir), default_run_dir(spark, "activity-matrix"))
     return B.binarize(matrix, B.unimodal_thresholds(matrix)).select(
         "cell_id", "regulon", "auc", "threshold", "active")
 
