@@ -4,7 +4,8 @@ Lines are normalised and hashed to 64-bit SimHashes: similar lines differ in few
 bits are cut into blocks, and lines that agree on two blocks are compared by edit distance. A changed
 word flips many bits of a short line, so lines are also compared when the first or last half, or in
 longer lines the first or last quarter, of their words agrees: an edit in one place leaves one of the
-halves whole. Of every connected group of lines the first occurrence stays.
+halves whole. In crowded blocks and pieces, a few comparisons per line join the copies first; then all
+pairs that are still apart are compared. Of every connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regnet.llm.columns import let, positions
-from regnet.llm.groups import group_by_buckets, shared_buckets
+from regnet.llm.groups import group_by_buckets, pairs_across, shared_buckets
 from regnet.llm.staging import staged
 
 BITS = 64
 BLOCKS = 4              # any two of them form a key of 32 bits
 LEAST_WORDS = {2: 2, 4: 4}      # words of a half and of a quarter that count as a piece
+COUNTED = ["etao", "insr", "lhdc", "umpg"]      # letters whose numbers share a long
 
 
 def normalised(line: Column) -> Column:
@@ -116,7 +118,9 @@ def repeated_lines(docs: DataFrame, min_length: int = 12, percent: int = 90) ->
     buckets = shared_buckets(keys)
     met = distinct.join(buckets.select("id").distinct(), "id")
     texts = _texts(keyed, met)
-    components = group_by_buckets(buckets, [buckets.select("key", "id")], lambda pairs: _similar(pairs, distinct, texts, percent))
+    components = group_by_buckets(buckets, [buckets.select("key", "id")],
+                                  lambda pairs: _similar(pairs, distinct, texts, percent),
+                                  lambda left: _pairs_left(left, buckets, texts, percent))
 
     named = distinct.join(components.withColumnRenamed("node", "id"), "id", "left") \
         .withColumn("component", F.coalesce("component", "id"))
@@ -139,6 +143,32 @@ def _texts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
                   .select(F.xxhash64("line").alias("id"), "line").dropDuplicates(["id"]), "line-texts")
 
 
+def letter_counts(line: Column, letters: str) -> Column:
+    """How often each of four letters occurs, up to 15 times, as that many set bits per letter."""
+    def bits(letter: str) -> Column:
+        count = F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.least(count, F.lit(15))) - 1
+
+    return sum(bits(letter) * F.lit(1 << 15 * i) for i, letter in enumerate(letters))
+
+
+def _pairs_left(left: DataFrame, buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``left(id, component)`` across components that share a bucket and may be similar.
+
+    An edit changes the numbers of at most two letters by one each, so lines whose letters differ by
+    more than twice the allowed edits can't be similar.
+    """
+    lines = texts.join(left, "id").select("id", "component", F.length("line").alias("n"), *[
+        letter_counts(F.col("line"), letters).alias(letters) for letters in COUNTED])
+
+    def near(x: str, y: str) -> Column:
+        shorter, longer = F.least(f"{x}.n", f"{y}.n"), F.greatest(f"{x}.n", f"{y}.n")
+        differing = sum(F.bit_count(F.col(f"{x}.{c}").bitwiseXOR(F.col(f"{y}.{c}"))) for c in COUNTED)
+        return (100 * shorter >= percent * longer) & (50 * differing <= (100 - percent) * longer)
+
+    return pairs_across(buckets.select("key", "id").join(staged(lines, "lines-left"), "id"), near)
+
+
 def _similar(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     def side(name: str) -> DataFrame:
         return distinct.select(F.col("id").alias(name), F.col("length").alias(f"n_{name}"))

@@ -1,3 +1,4 @@
+import random
 import re
 from difflib import SequenceMatcher
 
@@ -100,3 +101,20 @@ def test_short_and_unspaced_lines(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.text for r in ld.without_repeated_lines(table).collect()} == {
         1: rows[0][1], 2: "}\nContents\nmore text here", 3: rows[2][1], 4: "a b"}
+
+
+def test_near_copies_in_a_crowd_of_lines_with_one_beginning(spark):
+    """Lines that share their first half only; each has one copy, changed in the third and last quarter."""
+    draw = random.Random(5)
+
+    def word():
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+
+    start = [word() for _ in range(12)]         # made-up words
+    rows = []
+    for i in range(200):
+        end = [word() for _ in range(12)]
+        changed = [w[:3] + "q" + w[4:] if at in (2, 9) else w for at, w in enumerate(end)]
+        rows += [(i, " ".join(start + end)), (1000 + i, " ".join(start + changed))]
+    kept = ld.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(200))
