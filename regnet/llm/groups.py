@@ -7,8 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regnet.llm.columns import positions
 from regnet.llm.staging import settled, staged
 
+SLICE = 2000            # members of a crowded key that one task compares with all others
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; component = smallest node.
@@ -122,13 +125,17 @@ def pairs_across(keys: DataFrame, near: Callable[[str, str], Column]) -> DataFra
     the two sides, whose columns are ``<side>.<column>``.
 
     The members of a key's largest component are not joined with each other, so the join makes
-    at most about twice as many rows as there are pairs across components.
+    at most about twice as many rows as there are pairs across components. Those of a crowded key
+    are spread over tasks in slices of about ``SLICE`` members.
     """
     parts = keys.groupBy("key", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")) \
-        .where("parts > 1").select("key", F.col("top.component").alias("top"))
+    largest = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"),
+                                       F.ceil(F.sum("n") / SLICE).cast("int").alias("slices")) \
+        .where("parts > 1").select("key", F.col("top.component").alias("top"), "slices")
     marked = staged(keys.join(largest, "key"), "crossing-keys")
-    x, y = marked.where("component != top").alias("x"), marked.alias("y")
-    across = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+    x = marked.where("component != top").withColumn("slice", F.pmod(F.xxhash64("id"), "slices").cast("int")).alias("x")
+    y = marked.withColumn("slice", F.explode(positions(F.col("slices")))).alias("y")
+    across = (F.col("x.key") == F.col("y.key")) & (F.col("x.slice") == F.col("y.slice")) \
+        & (F.col("x.component") != F.col("y.component"))
     return x.join(y, across & near("x", "y")) \
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()

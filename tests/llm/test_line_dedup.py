@@ -5,6 +5,7 @@ from difflib import SequenceMatcher
 import duckdb
 import pandas as pd
 
+from regnet.llm import groups
 from regnet.llm import line_dedup as ld
 from regnet.llm import queries
 
@@ -103,8 +104,9 @@ def test_short_and_unspaced_lines(spark):
         1: rows[0][1], 2: "}\nContents\nmore text here", 3: rows[2][1], 4: "a b"}
 
 
-def test_near_copies_in_a_crowd_of_lines_with_one_beginning(spark):
+def test_near_copies_in_a_crowd_of_lines_with_one_beginning(spark, monkeypatch):
     """Lines that share their first half only; each has one copy, changed in the third and last quarter."""
+    monkeypatch.setattr(groups, "SLICE", 50)
     draw = random.Random(5)
 
     def word():
