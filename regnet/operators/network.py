@@ -18,8 +18,8 @@ from regnet.operators.ordering import exact_percentile, top_n_per_group, with_gl
 from regnet.session import ensure_checkpoint_dir
 
 # Cells whose values one task holds, and targets multiplied at a time.
-BLOCK_CELLS = 2048
-PRODUCT_TARGETS = 512
+BLOCK_CELLS = 8192
+PRODUCT_TARGETS = 1
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def pair_correlation(pairs: DataFrame, entries: DataFrame, n_cells: int) -> Data
     """
     nz = entries.filter(F.col("cnt") != 0)
     stats = nz.groupBy("gene_id").agg(F.sum("cnt").alias("s1"), F.sum(F.col("cnt") ** 2).alias("s2"))
-    cross = pair_products(pairs, nz)
+    cross = pair_products(pairs, nz, n_cells)
     sx = stats.select(F.col("gene_id").alias("tf"), F.col("s1").alias("sx1"), F.col("s2").alias("sx2"))
     sy = stats.select(F.col("gene_id").alias("target"), F.col("s1").alias("sy1"), F.col("s2").alias("sy2"))
     n = F.lit(float(n_cells))
@@ -156,17 +156,18 @@ def module_members(clean: DataFrame, rho: DataFrame, min_genes: int = 20,
     return with_tf.join(keep, ["tf", "rule", "direction"], "left_semi").checkpoint(eager=True)
 
 
-def pair_products(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def pair_products(pairs: DataFrame, entries: DataFrame, n_cells: int) -> DataFrame:
     """``(tf, target, sxy)``: the sum over all cells of TF value times target value, by pair.
 
-    Cells are dealt into blocks. A task holds the values of one block of cells and multiplies the
-    TF columns with the target columns as dense matrices, a few hundred targets at a time; the
-    sums of the wanted pairs leave it and are added up over blocks. Values travel once, the pairs
-    once for each block, as two numbers each.
+    Cells are dealt into blocks. A task holds the values of one block of cells and takes a few targets
+    at a time: it multiplies their columns with those of the TFs they are paired with, in the cells
+    where one of the targets has a value. So the work follows stored values and wanted pairs, not all
+    TFs times all targets. The sums leave the task and are added up over blocks. Values travel once,
+    the pairs once for each block, as two numbers each.
     """
-    genes = with_global_position(entries.select("gene_id").distinct(), [F.col("gene_id")], "gene") \
-        .select("gene_id", F.col("gene").cast("int"))
-    n_blocks = -(-entries.select("cell_id").distinct().count() // BLOCK_CELLS) or 1
+    listed = pairs.select(F.explode(F.array("tf", "target")).alias("gene_id")).distinct()
+    genes = with_global_position(listed, [F.col("gene_id")], "gene").select("gene_id", F.col("gene").cast("int"))
+    n_blocks = -(-n_cells // BLOCK_CELLS) or 1
     cell = F.xxhash64("cell_id")
     values = entries.join(genes, "gene_id").select(
         F.pmod(cell, F.lit(n_blocks)).cast("int").alias("block"), cell.alias("cell"), "gene", F.col("cnt").cast("double"))
@@ -182,22 +183,29 @@ def pair_products(pairs: DataFrame, entries: DataFrame) -> DataFrame:
         held = held.assign(row=rows).sort_values("gene")
         gene, row, value = (held[c].to_numpy() for c in ("gene", "row", "cnt"))
 
-        def columns(chosen: np.ndarray) -> np.ndarray:
-            """Dense columns of a sorted list of genes."""
-            dense = np.zeros((len(cells), len(chosen)))
-            first, last = np.searchsorted(gene, chosen), np.searchsorted(gene, chosen, side="right")
-            for at, (start, end) in enumerate(zip(first, last)):
-                dense[row[start:end], at] = value[start:end]
-            return dense
+        def entries_of(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Row, column and value of the entries of a sorted list of genes, column by column."""
+            column = np.searchsorted(chosen, gene).clip(max=len(chosen) - 1)
+            own = np.flatnonzero(chosen[column] == gene)
+            return row[own], column[own], value[own]
 
         factors, x = np.unique(asked["x"].to_numpy(), return_inverse=True)
         targets, y = np.unique(asked["y"].to_numpy(), return_inverse=True)
-        factor_columns = columns(factors).T
-        sums = np.empty(len(asked))
-        for start in range(0, len(targets), PRODUCT_TARGETS):
-            products = factor_columns @ columns(targets[start:start + PRODUCT_TARGETS])
-            of = slice(*np.searchsorted(y, [start, start + PRODUCT_TARGETS]))
-            sums[of] = products[x[of], y[of] - start]
+        factor_values = np.zeros((len(cells), len(factors)))
+        at_row, at_column, stored = entries_of(factors)
+        factor_values[at_row, at_column] = stored
+        at_row, at_column, stored = entries_of(targets)
+        edges = np.append(np.arange(0, len(targets), PRODUCT_TARGETS), len(targets))
+        sums = np.zeros(len(asked))
+        for start, first, last, lo, hi in zip(edges, *(np.searchsorted(sorted_, cut) for sorted_ in (at_column, y)
+                                                       for cut in (edges[:-1], edges[1:]))):
+            used, place = np.unique(at_row[first:last], return_inverse=True)
+            paired, which = np.unique(x[lo:hi], return_inverse=True)
+            target_values = np.zeros((len(used), PRODUCT_TARGETS))
+            target_values[place, at_column[first:last] - start] = stored[first:last]
+            # not a BLAS product: for arrays this small, starting its threads takes longer than the sums
+            products = np.einsum("cf,ct->ft", factor_values[np.ix_(used, paired)], target_values)
+            sums[lo:hi] = products[which, y[lo:hi] - start]
         return asked.assign(sxy=sums)
 
     sums = (values.groupBy("block").cogroup(wanted.groupBy("block"))

@@ -124,3 +124,9 @@ def test_correlation_over_cell_blocks_equals_the_dense_matrix(spark, sf001, monk
             assert abs(r.rho - rho) < 1e-9
         else:
             assert r.rho is None
+
+
+def test_correlation_is_planned_without_reading_the_matrix(spark):
+    pairs = spark.createDataFrame([("A", "B"), ("A", "C")], "tf string, target string")
+    unread = spark.range(3).selectExpr("string(id) cell_id", "'A' gene_id", "double(raise_error('read')) cnt")
+    assert N.pair_correlation(pairs, unread, 3).columns == ["tf", "target", "rho"]
