@@ -130,3 +130,12 @@ def test_correlation_is_planned_without_reading_the_matrix(spark):
     pairs = spark.createDataFrame([("A", "B"), ("A", "C")], "tf string, target string")
     unread = spark.range(3).selectExpr("string(id) cell_id", "'A' gene_id", "double(raise_error('read')) cnt")
     assert N.pair_correlation(pairs, unread, 3).columns == ["tf", "target", "rho"]
+
+
+def test_stored_features_do_not_depend_on_row_order():
+    features, cells = np.repeat([3, 7], 5), np.tile(np.arange(5), 2)
+    values = np.array([1.0, 2.0, 1.0, 1.0, 2.0] * 2)
+    mixed = np.random.default_rng(0).permutation(10)
+    first = SparseFeatures(features, cells, values)
+    second = SparseFeatures(features[mixed], cells[mixed], values[mixed])
+    assert first.cells.tolist() == second.cells.tolist() == [0, 2, 3, 1, 4] * 2
