@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from regnet.llm.columns import let, lower_ascii, positions, words
 from regnet.llm.groups import group_by_buckets, pairs_across, shared_buckets
-from regnet.llm.staging import staged
+from regnet.llm.staging import settled, staged
 
 SLICE_BITS = 7          # 128 registers
 MANTISSA_BITS = 10
 PER_BAND = 4            # registers of 16 bits in one long
 BANDS = (1 << SLICE_BITS) // PER_BAND
+FEW = 32                # members of a band value that are all compared with each other
 
 
 def shingle_set(text: Column, size: int) -> Column:
@@ -89,6 +90,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     The banding misses a pair at exactly 80% with a chance of about 5e-8.
     """
+    return settled(lambda: _groups(docs, shingle_words, percent), "near-copies")
+
+
+def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     rows = staged(
         docs.select("doc_id", F.xxhash64("text").alias("text_key"),
                     shingle_set(F.col("text"), shingle_words).alias("shingles"))
@@ -109,7 +114,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sizes = met.select("id", "n_shingles", "sketch")
     components = group_by_buckets(buckets, [_band_pairs(met, step) for step in (1, 2, 3)],
                                   lambda pairs: _confirmed(pairs, sizes, full, percent),
-                                  lambda left: _rare_shingle_pairs(left, full, percent))
+                                  lambda left: _pairs_left(left, buckets, sizes, full, percent))
 
     named = sets.join(components.withColumnRenamed("node", "id"), "id", "left") \
         .select("id", "first_id", F.coalesce("component", "id").alias("component"))
@@ -158,6 +163,23 @@ def _full_sets(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
                   .select("id", shingle_set(F.col("text"), size).alias("shingles")), "full-sets")
 
 
+def _pairs_left(left: DataFrame, buckets: DataFrame, sizes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``left(id, component)`` across components that share a band and may reach ``percent``.
+
+    In a large corpus most sets meet a few others in some band by chance. Those few are compared at
+    once, which is far less than to sort all their shingles. That is left to the members of crowded bands.
+    """
+    met = staged(buckets.select("key", "id").join(left.join(sizes.select("id", "n_shingles"), "id"), "id"), "met-sets")
+    crowded = met.groupBy("key").agg(F.count("*").alias("members")).where(F.col("members") > FEW).select("key")
+
+    def near(x: str, y: str) -> Column:
+        n = f"{x}.n_shingles", f"{y}.n_shingles"
+        return 100 * F.least(*n) >= percent * F.greatest(*n)
+
+    crowd = met.join(crowded, "key").select("id", "component").distinct()
+    return pairs_across(met.join(crowded, "key", "left_anti"), near).union(_rare_shingle_pairs(crowd, full, percent))
+
+
 def _rare_shingle_pairs(left: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """All pairs of ``left(id, component)`` across components that may reach ``percent``.
 
