@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from regnet.llm.columns import let, positions
 from regnet.llm.groups import group_by_buckets, pairs_across, shared_buckets
-from regnet.llm.staging import staged
+from regnet.llm.staging import settled, staged
 
 BITS = 64
 BLOCKS = 4              # any two of them form a key of 32 bits
 LEAST_WORDS = {2: 2, 4: 4}      # words of a half and of a quarter that count as a piece
+PARTS = 64              # tasks that share the partners of one line
 COUNTED = ["etao", "insr", "lhdc", "umpg"]      # letters whose numbers share a long
 
 
@@ -119,7 +120,7 @@ def repeated_lines(docs: DataFrame, min_length: int = 12, percent: int = 90) ->
     met = distinct.join(buckets.select("id").distinct(), "id")
     texts = _texts(keyed, met)
     components = group_by_buckets(buckets, [buckets.select("key", "id")],
-                                  lambda pairs: _similar(pairs, distinct, texts, percent),
+                                  lambda pairs: _similar(pairs, texts, percent),
                                   lambda left: _pairs_left(left, buckets, texts, percent))
 
     named = distinct.join(components.withColumnRenamed("node", "id"), "id", "left") \
@@ -133,14 +134,16 @@ def repeated_lines(docs: DataFrame, min_length: int = 12, percent: int = 90) ->
 
 
 def _texts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(id, line)`` of the distinct lines that have a candidate."""
+    """``(id, line)`` of the distinct lines that have a candidate, with length ``n`` and letter counts."""
     places = wanted.groupBy(F.col("first.row_id").alias("in_id"), F.col("first.row_key").alias("in_key")) \
         .agg(F.collect_list("first.at").alias("ats"))
     same = keyed["row_id"].eqNullSafe(places["in_id"]) & (keyed["row_key"] == places["in_key"])
     found = keyed.join(places, same).select(F.explode(let(
         F.split("text", "\n"), lambda all_: F.transform("ats", lambda at: F.get(all_, at)))).alias("line"))
     return staged(found.select(normalised(F.col("line")).alias("line"))
-                  .select(F.xxhash64("line").alias("id"), "line").dropDuplicates(["id"]), "line-texts")
+                  .select(F.xxhash64("line").alias("id"), "line").dropDuplicates(["id"])
+                  .select("id", "line", F.length("line").alias("n"), *[
+                      letter_counts(F.col("line"), letters).alias(letters) for letters in COUNTED]), "line-texts")
 
 
 def letter_counts(line: Column, letters: str) -> Column:
@@ -152,33 +155,41 @@ def letter_counts(line: Column, letters: str) -> Column:
     return sum(bits(letter) * F.lit(1 << 15 * i) for i, letter in enumerate(letters))
 
 
-def _pairs_left(left: DataFrame, buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """All pairs of ``left(id, component)`` across components that share a bucket and may be similar.
+def _alike(x: str, y: str, percent: int) -> Column:
+    """False for lines that length or letters show to be too different.
 
     An edit changes the numbers of at most two letters by one each, so lines whose letters differ by
     more than twice the allowed edits can't be similar.
     """
-    lines = texts.join(left, "id").select("id", "component", F.length("line").alias("n"), *[
-        letter_counts(F.col("line"), letters).alias(letters) for letters in COUNTED])
+    shorter, longer = F.least(f"{x}.n", f"{y}.n"), F.greatest(f"{x}.n", f"{y}.n")
+    differing = sum(F.bit_count(F.col(f"{x}.{c}").bitwiseXOR(F.col(f"{y}.{c}"))) for c in COUNTED)
+    return (100 * shorter >= percent * longer) & (50 * differing <= (100 - percent) * longer)
 
-    def near(x: str, y: str) -> Column:
-        shorter, longer = F.least(f"{x}.n", f"{y}.n"), F.greatest(f"{x}.n", f"{y}.n")
-        differing = sum(F.bit_count(F.col(f"{x}.{c}").bitwiseXOR(F.col(f"{y}.{c}"))) for c in COUNTED)
-        return (100 * shorter >= percent * longer) & (50 * differing <= (100 - percent) * longer)
 
-    return pairs_across(buckets.select("key", "id").join(staged(lines, "lines-left"), "id"), near)
+def _pairs_left(left: DataFrame, buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``left(id, component)`` across components that share a bucket and may be similar."""
+    lines = staged(texts.drop("line").join(left, "id"), "lines-left")
+    return pairs_across(buckets.select("key", "id").join(lines, "id"), lambda x, y: _alike(x, y, percent))
 
 
-def _similar(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose edit distance is small enough."""
     def side(name: str) -> DataFrame:
-        return distinct.select(F.col("id").alias(name), F.col("length").alias(f"n_{name}"))
-
-    near = pairs.join(side("a"), "a").join(side("b"), "b") \
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b")
-    return near.join(texts.toDF("a", "t_a"), "a").join(texts.toDF("b", "t_b"), "b") \
-        .withColumn("allowed", F.floor(F.greatest(F.length("t_a"), F.length("t_b")) * (100 - percent) / 100)
-                    .cast("int")) \
-        .where(F.expr("levenshtein(t_a, t_b, allowed) >= 0"))      # -1: more than allowed
+        return texts.select(F.col("id").alias(name), F.struct("n", *COUNTED).alias(f"of_{name}"))
+
+    # A line with very many partners is sent to several tasks, each with some of them.
+    likely = staged(pairs.join(side("a"), "a").join(side("b"), "b").where(_alike("of_a", "of_b", percent))
+                    .select("a", "b", F.pmod(F.xxhash64("a"), F.lit(PARTS)).alias("part"),
+                            F.floor(F.greatest("of_a.n", "of_b.n") * (100 - percent) / 100).cast("int")
+                            .alias("allowed")), "likely-lines")
+    lines = texts.select("id", "line")
+    # The comparison takes far longer than its rows take room, so their number of tasks is fixed.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = likely.join(lines.toDF("a", "t_a"), "a").repartition(tasks, "b", "part")
+    right = likely.select("b", "part").distinct().join(lines.toDF("b", "t_b"), "b")
+    # Most copies differ in little, which a narrow search tells in a fraction of the time. -1: more than allowed
+    return left.join(right, ["b", "part"]).where(F.expr(
+        "levenshtein(t_a, t_b, allowed div 8) >= 0 or levenshtein(t_a, t_b, allowed) >= 0"))
 
 
 def without_repeated_lines(docs: DataFrame, min_length: int = 12, percent: int = 90) -> DataFrame:
@@ -187,7 +198,7 @@ def without_repeated_lines(docs: DataFrame, min_length: int = 12, percent: int =
     A document of which nothing but blank lines would be left is a copy and goes. Null and
     blank texts stay as they are. Rows that repeat in full keep or lose the same lines.
     """
-    drops = repeated_lines(docs, min_length, percent)
+    drops = settled(lambda: repeated_lines(docs, min_length, percent), "repeated-lines")
     rows = docs.select(F.struct("*").alias("row"), docs["doc_id"].alias("id"),
                        F.xxhash64(docs["text"]).alias("key"))
     joined = rows.join(drops, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("key") == F.col("row_key")),
