same_gene_universe_check: build the prepared matrix on the stored gene list

Symptom: preparing the matrix read the counts and rankings twice over to derive the same gene list, and the carried gene lists were compared three times.
Evidence: on 0.13 GB the count matrix was shuffled by cell three times and by gene three times; 106.9 million rows read, 965 MB shuffled, 32 exchanges in the plan.
Fix: the gene list is written first and the matrix is joined with the stored list; counts are summed per gene before the join with the candidate genes; the written lists are compared once and that row is returned.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2212 -> 1387 s, shuffle 9.59 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 1.86 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1124 -> 1158 MB; at 6 GB of input CPU 11917 -> 8470 s, shuffle 61.10 -> 32.83 GB, spill 29.02 -> 27.29 GB, read 32.08 -> 11.84 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 1611 -> 1846 MB; with hot keys, at 1 GB of input CPU 1786 -> 1512 s, shuffle 9.59 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 1.86 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 1124 -> 1158 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import warnings
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,10 +101,10 @@ def gene_totals(entries: DataFrame, genes: DataFrame) -> DataFrame:
 
 
 def expressed_genes(entries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Candidate genes whose total over all stored entries is not zero."""
-    totals = entries.join(candidates.select("gene_id"), "gene_id", "left_semi") \
-        .groupBy("gene_id").agg(F.sum("cnt").alias("total"))
-    return totals.filter(F.col("total") != 0)
+    """Candidate genes whose total over all stored entries is not zero. Entries are summed before
+    the join, so that one row per gene is shuffled for it, not every entry."""
+    totals = entries.groupBy("gene_id").agg(F.sum("cnt").alias("total"))
+    return totals.filter(F.col("total") != 0).join(candidates.select("gene_id"), "gene_id", "left_semi")
 
 
 def log1p_values(entries: DataFrame) -> DataFrame:
@@ -128,23 +129,29 @@ def gene_universe_diff(subset_genes: DataFrame, full_genes: DataFrame) -> DataFr
                       "n_only_subset", "n_only_full")
 
 
-def assert_same_genes(subset_genes: DataFrame, full_genes: DataFrame) -> None:
-    """Fail when the two gene lists differ."""
-    row = gene_universe_diff(subset_genes, full_genes).first()
+def assert_same_genes(subset_genes: DataFrame, full_genes: DataFrame) -> DataFrame:
+    """Fail when the two gene lists differ; else return the row of their comparison."""
+    diff = gene_universe_diff(subset_genes, full_genes)
+    row = diff.first()
     if not row["same"]:
         raise ValueError(f"gene universes differ: {row['n_only_subset']} genes only in the "
                          f"subset, {row['n_only_full']} only in the full matrix")
+    return diff.sparkSession.createDataFrame([row], diff.schema)
 
 
-def prepared_matrix(counts: DataFrame, genes: DataFrame, rankings: DataFrame,
-                    cells: DataFrame, layer: str) -> tuple[DataFrame, DataFrame]:
+def prepared_matrix(counts: DataFrame, genes: DataFrame, rankings: DataFrame, cells: DataFrame, layer: str,
+                    store: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Cleaned matrix of one layer and its kept-gene list.
 
     Genes kept: in every ranking database and with a non-zero total over the layer.
     Entries kept: of listed cells and kept genes, non-zero, identical rows once.
+    ``store`` writes the gene list and returns it read back. The matrix is then built on the stored
+    list; without it, reading the matrix derives the list again from all counts and rankings.
     """
     entries_all = layer_entries(counts, layer)
     kept = expressed_genes(entries_all, common_db_genes(genes, rankings)).select("gene_id")
+    if store is not None:
+        kept = store(kept)
     matrix = (entries_all.filter(F.col("cnt") != 0)
               .join(cells.select("cell_id"), "cell_id", "left_semi")
               .join(kept, "gene_id", "left_semi")

@@ -81,8 +81,8 @@ def prepare_expression_matrix_job(spark: SparkSession, data_dir: str, out_dir: s
         t = Tables(spark, data_dir)
         layer, reason = M.choose_layer(t.counts, require_layers=("X", "counts"))
         log.info("using layer %s (%s)", layer, reason)
-        matrix, kept = M.prepared_matrix(t.counts, t.genes, getattr(t, rankings), t.cells, layer)
-        materialize(kept, out / "genes", overwrite=True)
+        matrix, _ = M.prepared_matrix(t.counts, t.genes, getattr(t, rankings), t.cells, layer,
+                                      store=lambda kept: materialize(kept, out / "genes", overwrite=True))
         materialize(matrix, out / "matrix", overwrite=True)
 
     run_step(spark, out.root, {"tables": tables_digest(spark, data_dir, "counts", "genes", "cells", rankings)},
@@ -90,13 +90,14 @@ def prepare_expression_matrix_job(spark: SparkSession, data_dir: str, out_dir: s
     return out.read("matrix")
 
 
-def _write_with_subset(out: Folder, matrix: DataFrame, genes: DataFrame, selection: DataFrame) -> None:
-    """The full and the subset matrix, each with the gene list that it carries; fails when the
-    written lists differ."""
+def _write_with_subset(out: Folder, matrix: DataFrame, genes: DataFrame, selection: DataFrame) -> DataFrame:
+    """The full and the subset matrix, each with the gene list that it carries. Returns the comparison
+    of the written lists; fails when they differ."""
     full = materialize(matrix, out / "full_matrix", overwrite=True)
     carried = materialize(genes, out / "full_genes", overwrite=True)
     materialize(M.slice_cells(full, selection), out / "subset_matrix", overwrite=True)
-    M.assert_same_genes(materialize(carried, out / "genes", overwrite=True), carried)
+    materialize(carried, out / "genes", overwrite=True)
+    return compare_carried_genes(out.spark, out.root)
 
 
 def same_gene_universe_job(spark: SparkSession, data_dir: str, selection: DataFrame,
@@ -106,16 +107,14 @@ def same_gene_universe_job(spark: SparkSession, data_dir: str, selection: DataFr
     different lists are an error."""
     out = Folder(spark, out_dir, "same-genes")
     matrix = prepare_expression_matrix_job(spark, data_dir, out / "prepared")
-    _write_with_subset(out, matrix, spark.read.parquet(out / "prepared/genes"), selection)
-    return compare_carried_genes(spark, out.root)
+    return _write_with_subset(out, matrix, spark.read.parquet(out / "prepared/genes"), selection)
 
 
 def compare_carried_genes(spark: SparkSession, folder: str) -> DataFrame:
     """``same, n_only_subset, n_only_full`` of a folder with a full and a subset matrix; an error
     when their gene lists differ."""
     out = Folder(spark, folder, "")
-    M.assert_same_genes(out.read("genes"), out.read("full_genes"))
-    return M.gene_universe_diff(out.read("genes"), out.read("full_genes"))
+    return M.assert_same_genes(out.read("genes"), out.read("full_genes"))
 
 
 def subset_and_full_matrix_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -21,6 +21,30 @@ def test_prepared_matrix_has_no_repeated_entries(spark, sf001):
     assert df.count() == df.select("cell_id", "gene_id").distinct().count()
 
 
+def test_prepared_matrix_of_odd_rows(spark):
+    # made-up counts: repeated rows, a gene that sums to zero, one without a count, one counted in an
+    # unlisted cell only, one that is missing from a database, and rows without cell or gene
+    counts = spark.createDataFrame(
+        [("c1", "a", 1.0), ("c1", "a", 1.0), ("c2", "a", 0.0), ("c1", "zero", 2.0), ("c1", "zero", 2.0),
+         ("c2", "zero", -2.0), ("c1", "empty", None), ("other", "b", 3.0), ("c1", "one_db", 4.0),
+         (None, "unplaced", 5.0), ("c2", None, 6.0)], "cell_id string, gene_id string, cnt double") \
+        .selectExpr("*", "'X' layer")
+    genes = spark.createDataFrame([(g,) for g in ("a", "a", "zero", "empty", "b", "one_db", "unplaced", None)], "gene_id string")
+    rankings = genes.selectExpr("'x' db", "gene_id").union(genes.filter("gene_id <> 'one_db'").selectExpr("'y' db", "gene_id"))
+    cells = spark.createDataFrame([("c1",), ("c2",), (None,)], "cell_id string")
+    for store in (None, lambda kept: kept.localCheckpoint()):
+        matrix, kept = M.prepared_matrix(counts, genes, rankings, cells, "X", store=store)
+        assert sorted(r.gene_id for r in kept.collect()) == ["a", "b", "unplaced"]
+        assert [tuple(r) for r in matrix.collect()] == [("c1", "a", 1.0)]
+
+
+def test_genes_are_summed_before_they_are_joined(spark):
+    entries = spark.createDataFrame([("c", "a", 1.0)], "cell_id string, gene_id string, cnt double")
+    listed = spark.createDataFrame([("a",)], "gene_id string")
+    plan = M.expressed_genes(entries, listed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate")
+
+
 def test_choose_layer_branches(spark):
     # made-up two-layer matrices exercising each branch of the layer choice
     def frame(rows):
