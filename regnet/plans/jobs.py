@@ -72,10 +72,16 @@ class Folder:
 
 
 def prepare_expression_matrix_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  overwrite: bool = False, rankings: str = "rankings") -> DataFrame:
+                                  overwrite: bool = False, rankings: str = "rankings",
+                                  matrix_dir: str | None = None) -> DataFrame:
     """Choose the integer layer, keep the genes that are expressed and in every database of the
-    ``rankings`` table, write the cleaned matrix (``matrix/``) and its kept-gene list (``genes/``)."""
+    ``rankings`` table, write the cleaned matrix (``matrix/``, or ``matrix_dir`` when a job has its own
+    place for it) and its kept-gene list (``genes/``)."""
     out = Folder(spark, out_dir, "prepare")
+    target = matrix_dir or out / "matrix"
+    options = {"tables": tables_digest(spark, data_dir, "counts", "genes", "cells", rankings)}
+    if matrix_dir:
+        options["matrix_dir"] = matrix_dir
 
     def write() -> None:
         t = Tables(spark, data_dir)
@@ -83,17 +89,22 @@ def prepare_expression_matrix_job(spark: SparkSession, data_dir: str, out_dir: s
         log.info("using layer %s (%s)", layer, reason)
         matrix, _ = M.prepared_matrix(t.counts, t.genes, getattr(t, rankings), t.cells, layer,
                                       store=lambda kept: materialize(kept, out / "genes", overwrite=True))
-        materialize(matrix, out / "matrix", overwrite=True)
+        materialize(matrix, target, overwrite=True)
 
-    run_step(spark, out.root, {"tables": tables_digest(spark, data_dir, "counts", "genes", "cells", rankings)},
-             write, overwrite)
-    return out.read("matrix")
+    run_step(spark, out.root, options, write, overwrite)
+    return spark.read.parquet(target)
+
+
+def _write_full_matrix(out: Folder, data_dir: str, overwrite: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The cleaned matrix of all cells, written straight to ``full_matrix/``, and its kept genes."""
+    matrix = prepare_expression_matrix_job(out.spark, data_dir, out / "prepared", overwrite,
+                                           matrix_dir=out / "full_matrix")
+    return matrix, out.read("prepared/genes")
 
 
-def _write_with_subset(out: Folder, matrix: DataFrame, genes: DataFrame, selection: DataFrame) -> DataFrame:
-    """The full and the subset matrix, each with the gene list that it carries. Returns the comparison
-    of the written lists; fails when they differ."""
-    full = materialize(matrix, out / "full_matrix", overwrite=True)
+def _write_subset(out: Folder, full: DataFrame, genes: DataFrame, selection: DataFrame) -> DataFrame:
+    """The subset of the full matrix, and the gene lists that the two carry. Returns the comparison of
+    the written lists; fails when they differ."""
     carried = materialize(genes, out / "full_genes", overwrite=True)
     materialize(M.slice_cells(full, selection), out / "subset_matrix", overwrite=True)
     materialize(carried, out / "genes", overwrite=True)
@@ -106,8 +117,7 @@ def same_gene_universe_job(spark: SparkSession, data_dir: str, selection: DataFr
     lists that the two carry. Scoring must see exactly the genes that network inference saw, so
     different lists are an error."""
     out = Folder(spark, out_dir, "same-genes")
-    matrix = prepare_expression_matrix_job(spark, data_dir, out / "prepared")
-    return _write_with_subset(out, matrix, spark.read.parquet(out / "prepared/genes"), selection)
+    return _write_subset(out, *_write_full_matrix(out, data_dir), selection)
 
 
 def compare_carried_genes(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,10 +134,10 @@ def subset_and_full_matrix_job(spark: SparkSession, data_dir: str, out_dir: str
     out = Folder(spark, out_dir, "two-matrices")
 
     def write() -> None:
-        matrix = prepare_expression_matrix_job(spark, data_dir, out / "prepared", overwrite)
+        matrix, genes = _write_full_matrix(out, data_dir, overwrite)
         selection = materialize(sampling_reports.stratified_cell_sample(spark, data_dir, fraction=fraction, seed=seed),
                                 out / "selection", overwrite=True)
-        _write_with_subset(out, matrix, spark.read.parquet(out / "prepared/genes"), selection)
+        _write_subset(out, matrix, genes, selection)
 
     run_step(spark, out.root, {"tables": tables_digest(spark, data_dir, "counts", "genes", "cells", "rankings"),
                                "fraction": fraction, "seed": seed}, write, overwrite)
@@ -225,8 +235,7 @@ def geometric_subsample_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
     def write() -> None:
         t = Tables(spark, data_dir)
-        matrix = prepare_expression_matrix_job(spark, data_dir, out / "prepared", overwrite)
-        genes = spark.read.parquet(out / "prepared/genes")
+        matrix, genes = _write_full_matrix(out, data_dir, overwrite)
         vectors, about = batch_free_components(spark, t, matrix, genes, key, batch, seed)
         vectors = materialize(vectors, out / "vectors", overwrite=True)
         total = vectors.count()
@@ -245,7 +254,7 @@ def geometric_subsample_job(spark: SparkSession, data_dir: str, out_dir: str | N
         record = {"method": "geosketch", "target_n": size, "actual_n": chosen.count(), "seed": seed,
                   "total_cells": total, "total_genes": genes.count(), "embedding_dims": dims} | about
         write_json_record(spark.range(1).select(*[F.lit(v).alias(k) for k, v in record.items()]), out / "metadata")
-        _write_with_subset(out, matrix, genes, chosen)
+        _write_subset(out, matrix, genes, chosen)
 
     run_step(spark, out.root, {
         "tables": tables_digest(spark, data_dir, "counts", "genes", "cells", "rankings", *["cell_embedding"] * bool(key)),
