@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from regnet.operators.ordering import exact_percentile, top_n_per_group, with_global_position
 from regnet.session import ensure_checkpoint_dir
+from regnet.sinks.writers import default_run_dir, materialize
 
 # Cells whose values one task holds, and targets multiplied at a time.
 BLOCK_CELLS = 8192
@@ -163,10 +164,13 @@ def pair_products(pairs: DataFrame, entries: DataFrame, n_cells: int) -> DataFra
     at a time: it multiplies their columns with those of the TFs they are paired with, in the cells
     where one of the targets has a value. So the work follows stored values and wanted pairs, not all
     TFs times all targets. The sums leave the task and are added up over blocks. Values travel once,
-    the pairs once for each block, as two numbers each.
+    the pairs once for each block, as two numbers each. The numbers of the genes are stored as a table,
+    so that Spark knows its size and sends it to the values while it is small.
     """
     listed = pairs.select(F.explode(F.array("tf", "target")).alias("gene_id")).distinct()
-    genes = with_global_position(listed, [F.col("gene_id")], "gene").select("gene_id", F.col("gene").cast("int"))
+    genes = materialize(
+        with_global_position(listed, [F.col("gene_id")], "gene").select("gene_id", F.col("gene").cast("int")),
+        default_run_dir(pairs.sparkSession, "gene-numbers"))
     n_blocks = -(-n_cells // BLOCK_CELLS) or 1
     cell = F.xxhash64("cell_id")
     values = entries.join(genes, "gene_id").select(

@@ -132,6 +132,19 @@ def test_correlation_is_planned_without_reading_the_matrix(spark):
     assert N.pair_correlation(pairs, unread, 3).columns == ["tf", "target", "rho"]
 
 
+def test_values_meet_few_gene_numbers_without_a_shuffle_by_gene(spark):
+    # made-up counts: a gene without pairs, a stored zero, and rows without cell, gene or value
+    entries = spark.createDataFrame(
+        [("c1", "A", 2.0), ("c1", "B", 3.0), ("c2", "A", 1.0), ("c2", "B", 4.0), ("c2", "C", 0.0), ("c1", "other", 9.0),
+         ("c1", None, 5.0), ("c3", "A", None)], "cell_id string, gene_id string, cnt double")
+    pairs = spark.createDataFrame([("A", "B"), ("A", "C"), ("A", "absent")], "tf string, target string")
+    products = N.pair_products(pairs, entries.filter("cnt <> 0"), 3)
+    plan = products._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin [gene_id" in plan and "SortMergeJoin [gene_id" not in plan
+    assert {(r.tf, r.target): r.sxy for r in products.collect()} == {("A", "B"): 10.0, ("A", "C"): 0.0, ("A", "absent"): 0.0}
+    assert N.pair_products(pairs.limit(0), entries, 3).count() == 0
+
+
 def test_stored_features_do_not_depend_on_row_order():
     features, cells = np.repeat([3, 7], 5), np.tile(np.arange(5), 2)
     values = np.array([1.0, 2.0, 1.0, 1.0, 2.0] * 2)
